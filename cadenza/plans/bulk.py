@@ -215,3 +215,102 @@ def cross_path_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.join(bulk, "business_key").select(
         "business_key", "work_id", F.col("recordings").cast("bigint").alias("recordings")
     )
+
+
+# Reference SQL (DuckDB) for the deterministic bulk queries, over the export registered as `dump_recordings`.
+_KEYED_EXPORT_SQL = """
+WITH normalized AS (
+    SELECT *,
+           trim(regexp_replace(lower(recording_name), '[^a-z0-9_]+', ' ', 'g')) AS title_normalized,
+           trim(regexp_replace(lower(artist_credit_name), '[^a-z0-9_]+', ' ', 'g')) AS artist_primary
+    FROM dump_recordings
+), keyed AS (
+    SELECT *, 'tn:' || title_normalized || '|ar:' || artist_primary AS business_key FROM normalized
+), kept AS (
+    SELECT * FROM keyed WHERE length(title_normalized) > 0
+)
+"""
+
+_TIE_BREAKS_SQL = (
+    "recording_mbid ASC NULLS LAST, release_mbid ASC NULLS LAST, release_name ASC NULLS LAST, "
+    "recording_name ASC NULLS LAST, artist_credit_name ASC NULLS LAST"
+)
+
+NORMALIZE_ASCII_SQL = """
+SELECT raw, trim(regexp_replace(lower(raw), '[^a-z0-9_]+', ' ', 'g')) AS ascii
+FROM (SELECT recording_name AS raw FROM dump_recordings UNION SELECT artist_credit_name FROM dump_recordings)
+WHERE raw IS NOT NULL
+"""
+
+RECORDING_KEY_SQL = _KEYED_EXPORT_SQL + """
+SELECT recording_mbid, title_normalized, artist_primary, business_key FROM keyed
+"""
+
+FILTER_BLANK_TITLES_SQL = _KEYED_EXPORT_SQL + """
+SELECT recording_mbid, recording_name, release_mbid, title_normalized FROM kept
+"""
+
+BEST_SCORE_PER_KEY_SQL = _KEYED_EXPORT_SQL + f"""
+SELECT business_key, recording_mbid, release_mbid, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY business_key ORDER BY score DESC NULLS LAST, {_TIE_BREAKS_SQL}) AS rn
+    FROM kept) WHERE rn = 1
+"""
+
+BEST_NUMERIC_SCORE_PER_KEY_SQL = _KEYED_EXPORT_SQL + f"""
+SELECT business_key, recording_mbid, release_mbid, score FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY business_key
+        ORDER BY CASE WHEN regexp_full_match(trim(score), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                      THEN TRY_CAST(trim(score) AS DOUBLE) END DESC NULLS LAST, {_TIE_BREAKS_SQL}) AS rn
+    FROM kept) WHERE rn = 1
+"""
+
+FUNNEL_COUNTS_SQL = _KEYED_EXPORT_SQL + """
+SELECT CAST((SELECT count(*) FROM keyed) AS BIGINT) AS rows_in,
+       CAST((SELECT count(*) FROM keyed) - (SELECT count(*) FROM kept) AS BIGINT) AS discarded,
+       CAST((SELECT count(*) FROM kept) - (SELECT count(*) FROM (SELECT DISTINCT business_key FROM kept)) AS BIGINT) AS duplicates,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT business_key FROM kept)) AS BIGINT) AS rows_out
+"""
+
+REFINED_EXPORT_SQL = _KEYED_EXPORT_SQL + f"""
+SELECT business_key, title_normalized, recording_name, artist_primary, artist_credit_name, release_name,
+       recording_mbid, release_mbid, score
+FROM (SELECT *, row_number() OVER (PARTITION BY business_key ORDER BY score DESC NULLS LAST, {_TIE_BREAKS_SQL}) AS rn
+      FROM kept) WHERE rn = 1
+"""
+
+KEY_UNIQUENESS_SQL = _KEYED_EXPORT_SQL + """
+SELECT 'Uniqueness "business_key" = 1.0' AS rule,
+       CASE WHEN sum(n) = 0 THEN 1.0 ELSE coalesce(sum(CASE WHEN n = 1 THEN n END), 0) / sum(n) END AS uniqueness,
+       CASE WHEN coalesce(sum(CASE WHEN n = 1 THEN n END), 0) = coalesce(sum(n), 0) THEN 'Passed' ELSE 'Failed' END AS outcome
+FROM (SELECT business_key, count(*) AS n FROM kept GROUP BY business_key)
+"""
+
+SURVIVOR_COUNT_SQL = _KEYED_EXPORT_SQL + """
+SELECT 'RowCount > 0' AS rule, CAST(count(DISTINCT coalesce(business_key, chr(0))) AS BIGINT) AS row_count,
+       CASE WHEN count(*) > 0 THEN 'Passed' ELSE 'Failed' END AS outcome
+FROM kept
+"""
+
+DUPLICATE_GROUPS_SQL = _KEYED_EXPORT_SQL + f"""
+, best AS (
+    SELECT business_key, recording_mbid AS best_recording_mbid FROM (
+        SELECT *, row_number() OVER (PARTITION BY business_key ORDER BY score DESC NULLS LAST, {_TIE_BREAKS_SQL}) AS rn
+        FROM kept) WHERE rn = 1
+), sizes AS (
+    SELECT business_key, count(*) AS row_count, count(DISTINCT recording_mbid) AS recording_count,
+           count(DISTINCT release_mbid) AS release_count
+    FROM kept GROUP BY business_key HAVING count(*) >= 2
+)
+SELECT s.business_key, CAST(row_count AS BIGINT) AS row_count, CAST(recording_count AS BIGINT) AS recording_count,
+       CAST(release_count AS BIGINT) AS release_count, best_recording_mbid
+FROM sizes s LEFT JOIN best b ON s.business_key IS NOT DISTINCT FROM b.business_key
+"""
+
+CROSS_PATH_OVERLAP_SQL = _KEYED_EXPORT_SQL + """
+SELECT c.business_key, c.work_id, CAST(b.recordings AS BIGINT) AS recordings
+FROM catalog_works c
+JOIN (SELECT business_key, count(DISTINCT recording_mbid) AS recordings FROM kept GROUP BY business_key) b
+  ON c.business_key = b.business_key
+WHERE c.business_key LIKE 'tn:%'
+"""

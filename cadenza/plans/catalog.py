@@ -188,3 +188,97 @@ __all__ = [
     "CATALOG",
     "CATALOG_COLUMNS",
 ]
+
+
+# Reference SQL (DuckDB) for the deterministic catalog and silver queries, over the tables by name.
+_GATED_FILES_SQL = """
+WITH files AS (
+    SELECT source_file, count(*) AS total,
+           count(*) FILTER (WHERE coalesce(title_normalized, '') = '') AS invalid
+    FROM silver_works GROUP BY source_file
+), passing AS (
+    SELECT source_file FROM files WHERE total > 0 AND invalid * 20 <= total
+), loaded AS (
+    SELECT * FROM (
+        SELECT s.*, row_number() OVER (PARTITION BY business_key ORDER BY arrived_at, source_file, row_ordinal) AS rn
+        FROM silver_works s
+        WHERE source_file IN (SELECT source_file FROM passing)
+          AND business_key NOT IN (SELECT business_key FROM seen_keys)
+    ) WHERE rn = 1
+)
+"""
+
+SEEN_INDEX_SQL = "SELECT business_key, work_id FROM catalog_works"
+
+INDEX_DRIFT_SQL = """
+SELECT coalesce(i.business_key, c.business_key) AS business_key,
+       CASE WHEN c.work_id IS NULL THEN 'index_only' WHEN i.work_id IS NULL THEN 'catalog_only' ELSE 'mismatch' END AS drift,
+       i.work_id AS index_work_id, c.work_id AS catalog_work_id
+FROM seen_keys i FULL OUTER JOIN catalog_works c ON i.business_key = c.business_key
+WHERE i.work_id IS NULL OR c.work_id IS NULL OR i.work_id <> c.work_id
+"""
+
+FILE_VALID_RATIO_SQL = """
+SELECT source_file, CAST(total AS BIGINT) AS total, CAST(invalid AS BIGINT) AS invalid,
+       CASE WHEN total > 0 THEN 1.0 - invalid / total ELSE 0.0 END AS valid_ratio,
+       total > 0 AND invalid * 20 <= total AS valid
+FROM (SELECT source_file, count(*) AS total,
+             count(*) FILTER (WHERE coalesce(title_normalized, '') = '') AS invalid
+      FROM silver_works GROUP BY source_file)
+"""
+
+ADMITTED_RECORDS_SQL = _GATED_FILES_SQL + """
+SELECT work_id, source_file, title_normalized FROM silver_works WHERE source_file IN (SELECT source_file FROM passing)
+"""
+
+INVALID_RECORDS_SQL = """
+SELECT work_id, source_file, row_ordinal, title_raw FROM silver_works WHERE coalesce(title_normalized, '') = ''
+"""
+
+FIRST_SEEN_PER_KEY_SQL = """
+SELECT business_key, work_id, source_file, row_ordinal, title_raw, first_release_year FROM (
+    SELECT *, row_number() OVER (PARTITION BY business_key ORDER BY arrived_at, source_file, row_ordinal) AS rn
+    FROM silver_works) WHERE rn = 1
+"""
+
+SEEN_FLAGS_SQL = """
+SELECT work_id, business_key, business_key IN (SELECT business_key FROM seen_keys) AS seen FROM silver_works
+"""
+
+UNSEEN_RECORDS_SQL = """
+SELECT work_id, business_key, true AS use_index FROM silver_works
+WHERE business_key NOT IN (SELECT business_key FROM seen_keys)
+"""
+
+PRIMARY_ARTIST_SQL = """
+SELECT work_id, coalesce(artists[1].norm, '') AS primary_artist FROM silver_works
+"""
+
+FILE_LOAD_COUNTS_SQL = _GATED_FILES_SQL + """
+SELECT f.source_file, CAST(f.total AS BIGINT) AS count, f.total > 0 AND f.invalid * 20 <= f.total AS valid,
+       CAST(CASE WHEN f.total > 0 AND f.invalid * 20 <= f.total
+                 THEN (SELECT count(*) FROM loaded l WHERE l.source_file = f.source_file) END AS BIGINT) AS loaded
+FROM files f
+"""
+
+INDEX_AFTER_LOAD_SQL = _GATED_FILES_SQL + """
+SELECT business_key, work_id FROM seen_keys
+UNION ALL
+SELECT business_key, work_id FROM loaded
+"""
+
+ARRIVAL_PAGE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY first_write) AS BIGINT) AS position, business_key, work_id, title_raw FROM (
+    SELECT business_key,
+           min((arrived_at, source_file, row_ordinal)) AS first_write,
+           arg_max(work_id, (arrived_at, source_file, row_ordinal)) AS work_id,
+           arg_max(title_raw, (arrived_at, source_file, row_ordinal)) AS title_raw
+    FROM silver_works GROUP BY business_key)
+ORDER BY first_write LIMIT 50
+"""
+
+KEY_LOOKUP_SQL = """
+SELECT k.business_key, c.work_id IS NOT NULL AS found, c.work_id, c.title_raw, c.title_normalized, c.iswc,
+       c.first_release_year
+FROM (SELECT DISTINCT business_key FROM silver_works) k LEFT JOIN catalog_works c ON k.business_key = c.business_key
+"""

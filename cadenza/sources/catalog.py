@@ -9,7 +9,6 @@ though the catalog changes underneath the lazy plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from cadenza.schemas import CATALOG, SEEN_KEYS
 
@@ -48,4 +47,9 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-__all__ = ["AnalysisException", "append", "ensure_table", "read_catalog", "read_index", "stage"]
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, or an empty frame of ``schema`` when nothing was written there yet."""
+    if _exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
