@@ -217,7 +217,7 @@ def cross_path_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the deterministic bulk queries, over the export registered as `dump_recordings`.
+# DuckDB SQL stating the result of the deterministic bulk queries, over the export registered as `dump_recordings`.
 _KEYED_EXPORT_SQL = """
 WITH normalized AS (
     SELECT *,

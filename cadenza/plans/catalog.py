@@ -190,7 +190,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB) for the deterministic catalog and silver queries, over the tables by name.
+# DuckDB SQL stating the result of the deterministic catalog and silver queries, over the tables by name.
 _GATED_FILES_SQL = """
 WITH files AS (
     SELECT source_file, count(*) AS total,

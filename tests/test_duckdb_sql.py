@@ -1,4 +1,4 @@
-"""Each query with reference SQL equals DuckDB's answer over the same tables, as a multiset of rows."""
+"""Each query with DuckDB SQL equals DuckDB's answer over the same tables, as a multiset of rows."""
 
 from __future__ import annotations
 
@@ -37,6 +37,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, data_dir, scale, query, sql):
+def test_query_matches_duckdb_sql(spark, data_dir, scale, query, sql):
     tables = f"{data_dir}/{scale}"
     assert_same_rows(rows_of_spark(query(spark, tables)), rows_of_duck(duck(tables), sql))
