@@ -1,12 +1,8 @@
 """Clusters of catalog works linked by song identity or by cleaned code.
 
-Works and their link tokens form a bipartite graph: every work points to at
-most two tokens (its song identity and its cleaned code). Connected
-components come from min-label propagation over the token edges: each round
-takes the smallest label per token, then the smallest per work, with map-side
-combine on both aggregations, until no label changes. Each round's edges are
-checkpointed to the session's checkpoint folder, so lineage stays short and
-a lost executor costs one round, not the whole job.
+Every work points to at most two tokens (its song identity and its cleaned
+code), and every token links its works to the smallest of them, so the graph has
+at most two edges per work however many works share a token.
 """
 
 from __future__ import annotations
@@ -15,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.keys import primary_artist
+from cadenza.operators.components import connected_components
 
 # Characters ignored when comparing codes: whitespace (Python's definition), dots and hyphens.
 _CODE_NOISE = r"(?U)[\s\x{1c}-\x{1f}.\-]"
@@ -36,34 +33,12 @@ def link_tokens(catalog: DataFrame) -> DataFrame:
     return catalog.select("work_id", F.explode(F.array_compact(F.array(song, code))).alias("token"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(node, label)`` for every node with an edge; the label is the smallest node id in its component.
-
-    ``edges`` holds ``(work_id, token)``.
-    """
-    state = edges.select("work_id", "token", F.col("work_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        per_token = state.groupBy("token").agg(F.min("label").alias("token_label"))
-        per_work = state.join(per_token, "token").groupBy("work_id").agg(F.min("token_label").alias("new_label"))
-        nxt = (
-            state.withColumnRenamed("label", "label_before")
-            .join(per_work, "work_id")
-            .select("work_id", "token", "label_before", F.least("label_before", "new_label").alias("label"))
-            .checkpoint()
-        )
-        changed = nxt.where(F.col("label") != F.col("label_before")).limit(1).count()
-        state = nxt.select("work_id", "token", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return state.groupBy("work_id").agg(F.min("label").alias("label"))
-
-
-def link_works(catalog: DataFrame, max_rounds: int = 100) -> DataFrame:
+def link_works(catalog: DataFrame) -> DataFrame:
     """Per catalog work: ``cluster_id`` (smallest work id in its cluster) and ``cluster_size``."""
-    labels = connected_components(link_tokens(catalog), max_rounds)
-    works = catalog.select("work_id").join(labels, "work_id", "left")
-    works = works.select("work_id", F.coalesce("label", "work_id").alias("cluster_id"))
+    tokens = link_tokens(catalog)
+    leaders = tokens.groupBy("token").agg(F.min("work_id").alias("leader"))
+    labels = connected_components(tokens.join(leaders, "token").select("work_id", "leader"))
+    works = catalog.select("work_id").join(labels.withColumnRenamed("node", "work_id"), "work_id", "left")
+    works = works.select("work_id", F.coalesce("component", "work_id").alias("cluster_id"))
     sizes = works.groupBy("cluster_id").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
     return works.join(sizes, "cluster_id").select("work_id", "cluster_id", "cluster_size")
