@@ -38,6 +38,8 @@ COUNTED = (1 << 63) // 3
 POSTINGS = 1 << 21
 #: Shingles in one block of sets that are compared at once.
 BLOCK = 100_000
+#: Tasks that share the comparisons of one size class of a large family.
+SPREAD = 64
 #: Sets that every member of a large family meets first.
 PIVOTS = 8
 
@@ -50,7 +52,8 @@ def _written(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 
 
 def _set_id(shingles: np.ndarray) -> int:
-    return int(mix(np.bitwise_xor.reduce(mix(shingles)) + np.sum(shingles) + np.uint64(len(shingles))) >> np.uint64(1))
+    total = np.bitwise_xor.reduce(mix(shingles), keepdims=True) + np.sum(shingles, keepdims=True) + np.uint64(len(shingles))
+    return int(mix(total)[0] >> np.uint64(1))
 
 
 def _set_sizes(words: int):
@@ -128,15 +131,16 @@ def _sets(words: int):
 
 def _linked(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
     """Which sets of two blocks are similar enough, from exact counts of common shingles."""
-    a, b = (np.concatenate(x) for x in (left, right))
-    common = np.intersect1d(a, b)
     na, nb = (np.array([len(s) for s in x]) for x in (left, right))
     ia, ib = (np.repeat(np.arange(len(n)), n) for n in (na, nb))
-    ka, kb = np.isin(a, common), np.isin(b, common)
-    (a, ia), (b, ib) = (np.searchsorted(common, a[ka]), ia[ka]), (np.searchsorted(common, b[kb]), ib[kb])
+    names, at = np.unique(np.concatenate([*left, *right]), return_inverse=True)
+    a, b = at[: len(ia)], at[len(ia) :]
+    common = (np.bincount(a, minlength=len(names)) > 0) & (np.bincount(b, minlength=len(names)) > 0)
+    column, width = np.cumsum(common) - 1, int(common.sum())
+    (a, ia), (b, ib) = (column[a[common[a]]], ia[common[a]]), (column[b[common[b]]], ib[common[b]])
     both = np.zeros((len(na), len(nb)), np.float32)
-    for start in range(0, len(common), 4096):
-        one, two = (np.zeros((len(n), 4096), np.float32) for n in (na, nb))
+    for start in range(0, width, 4096):
+        one, two = (np.zeros((len(n), min(4096, width - start)), np.float32) for n in (na, nb))
         for table, column, row in ((one, a, ia), (two, b, ib)):
             inside = (column >= start) & (column < start + 4096)
             table[row[inside], column[inside] - start] = 1
@@ -198,6 +202,7 @@ def _keys(sets: DataFrame, spark: SparkSession, percent: int) -> DataFrame:
 
     ranked = listed.join(shared, "set_id").select("set_id", "n", "prefix", "shared", own_low.alias("own_low"), own_late.alias("own_late"))
     ranked = ranked.select("set_id", "n", (F.col("own_low") + F.col("own_late")).alias("n_own"), first(F.col("prefix")).alias("one"), first(F.col("prefix") + 1).alias("two"))
+    ranked = _written(ranked, spark, "set-prefixes")
     # A prefix of p shingles has about p * p / 2 subsets of two, and p lists of the mean length to scan.
     mean = counts.agg(F.avg("sets")).first()[0] or 0
     boundary = int(2 * mean / (1 - percent / 100))
@@ -208,8 +213,8 @@ def _keys(sets: DataFrame, spark: SparkSession, percent: int) -> DataFrame:
 
 
 def _blocks(members: DataFrame, name: str) -> DataFrame:
-    """Sets of one family and size class in blocks of about ``BLOCK`` shingles; similar sets lie in the same or the next class."""
-    return members.groupBy("family", "size_class", "part").agg(F.collect_list(F.struct("set_id", "shingles")).alias(name))
+    """Sets of one family and size class in blocks of about ``BLOCK`` shingles."""
+    return members.groupBy("family", "size_class", "part", "spread").agg(F.collect_list(F.struct("set_id", "shingles")).alias(name))
 
 
 def _set_links(sets: DataFrame, spark: SparkSession, percent: int) -> DataFrame:
@@ -218,17 +223,17 @@ def _set_links(sets: DataFrame, spark: SparkSession, percent: int) -> DataFrame:
     leaders = keys.groupBy("key").agg(F.min("set_id").alias("leader"), F.count("*").alias("sets")).where("sets > 1")
     families = connected_components(keys.join(leaders, "key").select("set_id", "leader").distinct())
     families = families.toDF("set_id", "family").join(keys.groupBy("set_id").agg(F.first("n_own").alias("n_own")), "set_id")
-    members = sets.join(families, "set_id").withColumn("n", F.size("shingles"))
-    sizes = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK).alias("parts"))
-    members = members.join(sizes, "family").select(
-        "family", "set_id", "shingles", "parts", "n_own",
-        F.floor(F.log(F.col("n")) / -np.log(percent / 100)).alias("size_class"),
-        F.pmod(F.xxhash64("set_id"), "parts").alias("part"),
-    )
+    # Similar sets lie in the same size class or in neighbouring ones.
+    size_class = F.floor(F.log(F.size("shingles")) / -np.log(percent / 100))
+    members = sets.join(families, "set_id").withColumn("size_class", size_class)
+    parts = members.groupBy("family", "size_class").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK).alias("parts"))
+    spread = parts.groupBy("family").agg(F.least(F.max("parts"), F.lit(SPREAD)).alias("spread"))
+    members = members.join(parts.join(spread, "family"), ["family", "size_class"])
+    members = members.select("family", "set_id", "shingles", "n_own", "size_class", F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part"), "spread")
     members = _written(members, spark, "families")
     links = _links(percent)
 
-    large = members.where("parts > 1")
+    large = members.where("spread > 1")
     order = Window.partitionBy("family").orderBy("n_own", "set_id")
     pivots = large.select("family", "set_id", "n_own").withColumn("at", F.row_number().over(order)).where(F.col("at") <= PIVOTS)
     pivots = large.join(pivots.select("family", "set_id"), ["family", "set_id"]).groupBy("family").agg(F.collect_list(F.struct("set_id", "shingles")).alias("two"))
@@ -239,8 +244,12 @@ def _set_links(sets: DataFrame, spark: SparkSession, percent: int) -> DataFrame:
     settled = groups_found.join(largest, "found").select("set_id")
 
     rest = members.join(settled, "set_id", "left_anti")
-    one, two = _blocks(rest, "one"), _blocks(members, "two").withColumnRenamed("size_class", "other_class").drop("part")
-    met = one.join(two, "family").where(F.abs(F.col("size_class") - F.col("other_class")) <= 1)
+    # Blocks of a large family go to several tasks; each meets copies of the blocks in its own class and the next ones.
+    one = _blocks(rest, "one").withColumn("task", F.pmod(F.col("part"), F.col("spread")))
+    near_classes = F.explode(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)), lambda step: F.col("size_class") + step))
+    two = _blocks(members, "two").select("family", near_classes.alias("size_class"), "spread", "two")
+    two = two.select("family", "size_class", "two", F.explode(F.sequence(F.lit(0), F.col("spread") - 1)).alias("task"))
+    met = one.join(two, ["family", "size_class", "task"])
     return near.union(met.select("one", "two").mapInArrow(links, "a long, b long"))
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 
 SPACES = b" \t\n\v\f\r"
 #: Texts are worked on in groups of about this many bytes, so that memory follows the longest text, not the batch.
-GROUP_BYTES = 1 << 21
+GROUP_BYTES = 1 << 20
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
