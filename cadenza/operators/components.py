@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     matter, and edges with a null end are ignored.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.toDF("a", "b").dropna()
+    edges = edges.toDF("a", "b").dropna().checkpoint()
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     rest = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     rounds = []
