@@ -37,7 +37,7 @@ COUNTED = (1 << 63) // 3
 #: Postings gathered by a task before it sends them, and about as many per counting group.
 POSTINGS = 1 << 21
 #: Shingles in one block of sets that are compared at once.
-BLOCK = 100_000
+BLOCK = 300_000
 #: Tasks that share the comparisons of one size class of a large family.
 SPREAD = 64
 #: Sets that every member of a large family meets first.
@@ -69,25 +69,29 @@ def _set_sizes(words: int):
     return sizes
 
 
+def _cut(keys: np.ndarray, values: np.ndarray, parts: int, end: int) -> pa.Table:
+    """Sorted keys below ``end`` with their values, packed into one row for each of ``parts`` ranges of keys."""
+    bounds = np.searchsorted(keys, [end // parts * k for k in range(parts)] + [end])
+    slices = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
+    packed = [pa.array([column[s].tobytes() for _, s in slices], pa.binary()) for column in (keys, values)]
+    return pa.table([pa.array([k for k, _ in slices], pa.int32()), *packed], ["part", "keys", "values"])
+
+
+def _unpacked(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    keys, values = (np.frombuffer(b"".join(part[c].to_pylist()), np.int64) for c in ("keys", "values"))
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
 def _postings(words: int, parts: int):
-    """Sorted (shingle, set) pairs cut into ranges of shingles; a shingle of several sets comes once, with set -1."""
+    """Shingles and the set that holds each; a shingle of several sets comes once for all of them, with set -1."""
 
-    def cut(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
+    def cut(sets: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         shingles = np.concatenate([*sets.values(), np.empty(0, np.uint64)]).astype(np.int64)
         owners = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(s) for s in sets.values()])
         order = np.argsort(shingles)
         shingles, first, count = np.unique(shingles[order], return_index=True, return_counts=True)
-        owners = np.where(count > 1, -1, owners[order][first]) if len(first) else owners
-        bounds = np.searchsorted(shingles, [COUNTED // parts * k for k in range(parts)] + [COUNTED])
-        slices = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
-        return pa.record_batch(
-            [
-                pa.array([k for k, _ in slices], pa.int32()),
-                pa.array([shingles[s].tobytes() for _, s in slices], pa.binary()),
-                pa.array([owners[s].tobytes() for _, s in slices], pa.binary()),
-            ],
-            ["part", "shingles", "owners"],
-        )
+        return iter(_cut(shingles, np.where(count > 1, -1, owners[order][first]), parts, COUNTED).to_batches())
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, size = {}, 0
@@ -98,21 +102,30 @@ def _postings(words: int, parts: int):
                         sets[key] = shingles[: np.searchsorted(shingles, np.uint64(COUNTED))]
                         size += len(sets[key])
                 if size > POSTINGS:
-                    yield cut(sets)
+                    yield from cut(sets)
                     sets, size = {}, 0
-        yield cut(sets)
+        if sets:
+            yield from cut(sets)
 
     return postings
 
 
-def _unique_counts(part: pa.Table) -> pa.Table:
-    """How many shingles of this range each set has to itself."""
-    shingles, owners = (np.frombuffer(b"".join(part[c].to_pylist()), np.int64) for c in ("shingles", "owners"))
-    order = np.argsort(shingles)
-    _, first = np.unique(shingles[order], return_index=True)
-    low, high = (f.reduceat(owners[order], first) for f in (np.minimum, np.maximum))
-    sets, count = np.unique(low[(low == high) & (low >= 0)], return_counts=True)
-    return pa.table({"set_id": sets, "n_unique": count.astype(np.int64)})
+def _unique_counts(parts: int):
+    """How many shingles of a range each set has to itself, cut into ranges of sets."""
+
+    def counts(part: pa.Table) -> pa.Table:
+        shingles, owners = _unpacked(part)
+        _, first = np.unique(shingles, return_index=True)
+        low, high = (f.reduceat(owners, first) for f in (np.minimum, np.maximum))
+        return _cut(*np.unique(low[(low == high) & (low >= 0)], return_counts=True), parts, (1 << 63) - 1)
+
+    return counts
+
+
+def _summed(part: pa.Table) -> pa.Table:
+    sets, counts = _unpacked(part)
+    sets, first = np.unique(sets, return_index=True)
+    return pa.table({"set_id": sets, "n_unique": np.add.reduceat(counts, first)})
 
 
 def _sets(words: int):
@@ -269,8 +282,9 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     distinct = _written(distinct, spark, "distinct-sets")
 
     parts = int((distinct.agg(F.sum("n")).first()[0] or 0) // (3 * POSTINGS)) + 1
-    postings = texts.select("text").mapInArrow(_postings(words, parts), "part int, shingles binary, owners binary")
-    unique = postings.groupBy("part").applyInArrow(_unique_counts, "set_id long, n_unique long").groupBy("set_id").agg(F.sum("n_unique").alias("n_unique"))
+    packed = "part int, keys binary, values binary"
+    postings = texts.select("text").mapInArrow(_postings(words, parts), packed)
+    unique = postings.groupBy("part").applyInArrow(_unique_counts(parts), packed).groupBy("part").applyInArrow(_summed, "set_id long, n_unique long")
     open_sets = distinct.join(unique, "set_id", "left").where(F.col("n") - F.coalesce("n_unique", F.lit(0)) >= F.col("n") * percent / 100)
     open_sets = _written(open_sets.where("n > 2 and doc_id is not null").select("doc_id", "set_id"), spark, "open-sets")
 
