@@ -3,11 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.llm.jaccard_join import link_documents
+from cadenza.llm.mixing import plan_mix
+from cadenza.llm.sharding import shard_documents
+from cadenza.llm.warc import read_archives, write_archives
 from cadenza.tables import read_table
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its number of distinct five-word shingles and its group of near duplicates."""
     return link_documents(read_table(spark, tables_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in eight shards of nearly equal size, equal texts together."""
+    placed = shard_documents(read_table(spark, tables_dir, "documents"), shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of the sources at weights 1, 2 and 3 takes of every document."""
+    return plan_mix(read_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's record, read back from the WARC archives that the pages were written to."""
+    records = read_archives(write_archives(read_table(spark, tables_dir, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
