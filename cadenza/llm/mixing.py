@@ -148,7 +148,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     """The mixed documents: each row as many times as the mix takes it, none for those left out, columns unchanged."""
     draws = _draws(docs, id_col, text_col, source_col).select(F.col("key").alias("_key"), F.col("size").alias("_size"), "copies")
     rows = docs.withColumns({"_key": _key(id_col, text_col), "_size": _size(text_col)})
-    # Rows of one id and size are interchangeable, so they are matched by number.
-    number = F.row_number().over(Window.partitionBy("_key", "_size").orderBy(F.lit(0)))
-    matched = rows.withColumn("_at", number).join(draws.withColumn("_at", number), ["_key", "_size", "_at"]).where("copies > 0")
-    return matched.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    draws = draws.groupBy("_key", "_size").agg(F.collect_list("copies").alias("_copies"))
+    # Rows of one id and size are interchangeable, so they take their draws in any order.
+    at = F.row_number().over(Window.partitionBy("_key", "_size").orderBy(F.lit(0)))
+    drawn = rows.join(draws, ["_key", "_size"]).withColumn("_drawn", F.col("_copies")[at - 1]).where("_drawn > 0")
+    return drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_drawn").cast("int")))).select(docs.columns)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.llm import language_id, toxicity
+from cadenza.llm.decontamination import find_leaks
 from cadenza.llm.jaccard_join import link_documents
 from cadenza.llm.mixing import plan_mix
 from cadenza.llm.sharding import shard_documents
@@ -12,6 +14,11 @@ from cadenza.llm.warc import read_archives, write_archives
 from cadenza.tables import read_table
 
 
+def _remainder(divisor: int) -> Column:
+    """A fold of the documents, from their ids alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its number of distinct five-word shingles and its group of near duplicates."""
     return link_documents(read_table(spark, tables_dir, "documents"))
@@ -32,3 +39,22 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's record, read back from the WARC archives that the pages were written to."""
     records = read_archives(write_archives(read_table(spark, tables_dir, "pages")))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that contain items of the benchmark, and which ones."""
+    return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's predicted language, learned from three quarters of the documents; the rest is marked as held out."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), _remainder(4) == 2
+    model = language_id.train(docs.where(~held_out))
+    return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from four fifths of the labels; the rest is marked as held out."""
+    docs, labels, held_out = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), _remainder(5) == 0
+    scored = toxicity.score_toxicity(docs, toxicity.train(docs.where(~held_out), labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
