@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from cadenza.llm.decontamination import find_leaks
 from cadenza.llm.jaccard_join import link_documents
 from cadenza.llm.mixing import plan_mix
 from cadenza.llm.sharding import shard_documents
+from cadenza.llm.token_counts import count_tokens, zipf_pieces
+from cadenza.llm.vector_search import nearest
 from cadenza.llm.warc import read_archives, write_archives
 from cadenza.tables import read_table
 
@@ -58,3 +62,14 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels, held_out = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), _remainder(5) == 0
     scored = toxicity.score_toxicity(docs, toxicity.train(docs.where(~held_out), labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return nearest(read_table(spark, tables_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of tokens by a unigram vocabulary of 32,000 pieces from the folder that ``TOKENIZER_DIR`` names."""
+    pieces = zipf_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return count_tokens(read_table(spark, tables_dir, "documents"), pieces)
