@@ -24,11 +24,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cadenza.llm.words import groups, mix, shingle_sets
+from cadenza.llm.words import groups, mix, packed, shingle_sets, unpacked
 from cadenza.operators.components import connected_components
 from cadenza.session import work_dir
 
@@ -40,6 +41,8 @@ POSTINGS = 1 << 21
 BLOCK = 300_000
 #: Tasks that share the comparisons of one size class of a large family.
 SPREAD = 64
+#: Size of the filter by which tasks know the documents whose sets are still needed; false hits only cost time.
+FILTER_BITS = 1 << 24
 #: Sets that every member of a large family meets first.
 PIVOTS = 8
 
@@ -69,20 +72,6 @@ def _set_sizes(words: int):
     return sizes
 
 
-def _cut(keys: np.ndarray, values: np.ndarray, parts: int, end: int) -> pa.Table:
-    """Sorted keys below ``end`` with their values, packed into one row for each of ``parts`` ranges of keys."""
-    bounds = np.searchsorted(keys, [end // parts * k for k in range(parts)] + [end])
-    slices = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
-    packed = [pa.array([column[s].tobytes() for _, s in slices], pa.binary()) for column in (keys, values)]
-    return pa.table([pa.array([k for k, _ in slices], pa.int32()), *packed], ["part", "keys", "values"])
-
-
-def _unpacked(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, values = (np.frombuffer(b"".join(part[c].to_pylist()), np.int64) for c in ("keys", "values"))
-    order = np.argsort(keys)
-    return keys[order], values[order]
-
-
 def _postings(words: int, parts: int):
     """Shingles and the set that holds each; a shingle of several sets comes once for all of them, with set -1."""
 
@@ -91,7 +80,7 @@ def _postings(words: int, parts: int):
         owners = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(s) for s in sets.values()])
         order = np.argsort(shingles)
         shingles, first, count = np.unique(shingles[order], return_index=True, return_counts=True)
-        return iter(_cut(shingles, np.where(count > 1, -1, owners[order][first]), parts, COUNTED).to_batches())
+        return iter(packed(shingles, np.where(count > 1, -1, owners[order][first]), parts, COUNTED).to_batches())
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, size = {}, 0
@@ -114,30 +103,41 @@ def _unique_counts(parts: int):
     """How many shingles of a range each set has to itself, cut into ranges of sets."""
 
     def counts(part: pa.Table) -> pa.Table:
-        shingles, owners = _unpacked(part)
+        shingles, owners = unpacked(part)
         _, first = np.unique(shingles, return_index=True)
         low, high = (f.reduceat(owners, first) for f in (np.minimum, np.maximum))
-        return _cut(*np.unique(low[(low == high) & (low >= 0)], return_counts=True), parts, (1 << 63) - 1)
+        return packed(*np.unique(low[(low == high) & (low >= 0)], return_counts=True), parts)
 
     return counts
 
 
 def _summed(part: pa.Table) -> pa.Table:
-    sets, counts = _unpacked(part)
+    sets, counts = unpacked(part)
     sets, first = np.unique(sets, return_index=True)
     return pa.table({"set_id": sets, "n_unique": np.add.reduceat(counts, first)})
 
 
-def _sets(words: int):
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A bit for the ids of ``doc_id``, modulo the filter's fixed size."""
+    bit = F.pmod("doc_id", F.lit(FILTER_BITS))
+    words = ids.select(F.floor(bit / 64).alias("at"), F.expr(f"shiftleft(1L, cast(pmod(doc_id, {FILTER_BITS}) % 64 as int))").alias("bit"))
+    found, rows = np.zeros(FILTER_BITS // 64, np.int64), words.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
+    found[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return found.view(np.uint8)
+
+
+def _sets(words: int, wanted: Broadcast):
+    """The sets of documents that pass the filter."""
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted = batch["set_id"].to_pylist()
+            ids = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64)
+            batch = batch.filter(pa.array(np.unpackbits(wanted.value, bitorder="little")[ids % FILTER_BITS] == 1))
             for start, texts in groups(batch["text"]):
-                rows = [(k, s.astype(np.int64)) for k, s in zip(wanted[start:], shingle_sets(texts, words)) if len(s) and _set_id(s) == k]
-                yield pa.record_batch(
-                    [pa.array([k for k, _ in rows], pa.int64()), pa.array([s for _, s in rows], pa.list_(pa.int64()))],
-                    ["set_id", "shingles"],
-                )
+                found = [s.astype(np.int64) for s in shingle_sets(texts, words)]
+                keys = [_set_id(s.astype(np.uint64)) if len(s) else None for s in found]
+                columns = [batch["doc_id"].slice(start, len(texts)), pa.array(keys, pa.int64()), pa.array(found, pa.list_(pa.int64()))]
+                yield pa.record_batch(columns, ["doc_id", "set_id", "shingles"])
 
     return sets
 
@@ -282,14 +282,16 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     distinct = _written(distinct, spark, "distinct-sets")
 
     parts = int((distinct.agg(F.sum("n")).first()[0] or 0) // (3 * POSTINGS)) + 1
-    packed = "part int, keys binary, values binary"
-    postings = texts.select("text").mapInArrow(_postings(words, parts), packed)
-    unique = postings.groupBy("part").applyInArrow(_unique_counts(parts), packed).groupBy("part").applyInArrow(_summed, "set_id long, n_unique long")
+    kind = "part int, keys binary, values binary"
+    postings = texts.select("text").mapInArrow(_postings(words, parts), kind)
+    unique = postings.groupBy("part").applyInArrow(_unique_counts(parts), kind).groupBy("part").applyInArrow(_summed, "set_id long, n_unique long")
     open_sets = distinct.join(unique, "set_id", "left").where(F.col("n") - F.coalesce("n_unique", F.lit(0)) >= F.col("n") * percent / 100)
     open_sets = _written(open_sets.where("n > 2 and doc_id is not null").select("doc_id", "set_id"), spark, "open-sets")
 
-    sets = texts.join(open_sets, "doc_id").select("set_id", "text").mapInArrow(_sets(words), "set_id long, shingles array<long>")
-    sets = _written(sets.dropDuplicates(["set_id"]), spark, "shingle-sets")
+    wanted = spark.sparkContext.broadcast(_id_filter(open_sets))
+    sets = texts.where("doc_id is not null").mapInArrow(_sets(words, wanted), "doc_id long, set_id long, shingles array<long>")
+    sets = sets.join(open_sets, ["doc_id", "set_id"]).select("set_id", "shingles").dropDuplicates(["set_id"])
+    sets = _written(sets, spark, "shingle-sets")
     linked = connected_components(_set_links(sets, spark, percent)).toDF("set_id", "component")
     named = distinct.join(linked, "set_id", "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -80,3 +80,18 @@ def shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
             yield mix(whole) >> np.uint64(1)
         else:
             yield runs[:0]
+
+
+def packed(keys: np.ndarray, values: np.ndarray, parts: int, end: int = (1 << 63) - 1) -> pa.Table:
+    """Sorted keys below ``end`` with their values, packed into one row for each of ``parts`` ranges of keys."""
+    bounds = np.searchsorted(keys, [end // parts * k for k in range(parts)] + [end])
+    slices = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
+    columns = [pa.array([column[s].tobytes() for _, s in slices], pa.binary()) for column in (keys, values)]
+    return pa.table([pa.array([k for k, _ in slices], pa.int32()), *columns], ["part", "keys", "values"])
+
+
+def unpacked(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of one range, sorted, with their values."""
+    keys, values = (np.frombuffer(b"".join(part[c].to_pylist()), np.int64) for c in ("keys", "values"))
+    order = np.argsort(keys)
+    return keys[order], values[order]
