@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cadenza.llm import language_id, toxicity
 from cadenza.llm.decontamination import find_leaks
 from cadenza.llm.jaccard_join import link_documents
+from cadenza.llm.lm_scoring import read_ranks, score_texts
 from cadenza.llm.mixing import plan_mix
 from cadenza.llm.sharding import shard_documents
 from cadenza.llm.token_counts import count_tokens, zipf_pieces
@@ -73,3 +74,10 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of tokens by a unigram vocabulary of 32,000 pieces from the folder that ``TOKENIZER_DIR`` names."""
     pieces = zipf_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return count_tokens(read_table(spark, tables_dir, "documents"), pieces)
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log-probability, learned from nine tenths of the documents; the rest is marked as held out."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), _remainder(10) == 0
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return score_texts(docs, docs.where(~held_out), ranks).withColumn("held_out", held_out)
