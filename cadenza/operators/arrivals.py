@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.functions.text import parse_whole_json
+
 
 def _text_at(element: Column, path: str) -> Column:
     value = F.try_variant_get(element, path, "variant")
@@ -32,7 +34,7 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 def parse_bodies(messages: DataFrame) -> DataFrame:
     """Per distinct message: the announced ``records`` (index, bucket, key) kept, and ``reason`` when it failed."""
-    v = F.try_parse_json("body")
+    v = parse_whole_json("body")
     kind = F.schema_of_variant(v)
     has_records = kind.startswith("OBJECT") & F.try_variant_get(v, "$.Records", "variant").isNotNull()
     elements = F.try_variant_get(v, "$.Records", "array<variant>")

@@ -31,8 +31,11 @@ def flag_known(records: DataFrame, known: DataFrame, key: str = "business_key",
 def loaded_records(
     records: DataFrame, index: DataFrame, arrival: Sequence[str] = SILVER_ARRIVAL, key: str = "business_key"
 ) -> DataFrame:
-    """First record per key among records whose key the index does not know."""
-    return first_seen_per_key(unknown_to(records, index, key), key, arrival)
+    """First record per key among records whose key the index does not know.
+
+    The first record is chosen before the join, so a key with many records joins as one.
+    """
+    return unknown_to(first_seen_per_key(records, key, arrival), index, key)
 
 
 def as_catalog_rows(records: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.functions.text import normalize_unicode, normalize_unicode_array, strip_whitespace, year_from_text
+from cadenza.functions.text import normalize_unicode, normalize_unicode_array, parse_whole_json, strip_whitespace, year_from_text
 from cadenza.schemas import PARSED_ARTIST, PARSED_ARTISTS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -98,6 +98,7 @@ def split_csv(text: str) -> tuple[list[str], list[list[str]], str | None]:
     cells come back as ``\\n``.
     """
     lines = io.StringIO(text.replace("\r\n", "\n").replace("\r", "\n"))
+    csv.field_size_limit(sys.maxsize)
     try:
         records = csv.reader(lines)
         header = next(records, [])
@@ -306,7 +307,7 @@ def _item_error(item: Column) -> Column:
 def json_items(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One VARIANT per JSON item with its ordinal, and the rejected JSON files."""
     json_files = files.where(file_format() == "json").select(*FILE_KEY, "modification_time", decoded_text().alias("text"))
-    doc = json_files.withColumn("v", F.try_parse_json("text"))
+    doc = json_files.withColumn("v", parse_whole_json("text"))
     k = _kind(F.col("v"))
     works = _field(F.col("v"), "works")
     items = (

@@ -29,7 +29,7 @@ def _scan(spark, files):
 
 def test_csv_cases(spark):
     files = [
-        ("a.csv", b"title,artist,iswc,year\r\nImagine,John Lennon,,1971\r\n"),
+        ("a.csv", b"title,artist,iswc,year\r\nHarbour,Mila Torv,,1964\r\n"),
         ("b.CSV", b"year,iswc,artist,title\n1999,T-1,A,Song\n"),
         ("c.csv", b"Title,artist\nX,Y\n"),
         ("d.csv", "﻿title,artist\nBom,Z\n".encode()),
@@ -43,8 +43,8 @@ def test_csv_cases(spark):
     ]
     works, rejects = _scan(spark, files)
     a = works["a.csv"][0]
-    assert (a.title_raw, a.title_normalized, a.iswc, a.first_release_year) == ("Imagine", "imagine", None, 1971)
-    assert [(x.name_raw, x.name_normalized) for x in a.artists] == [("John Lennon", "john lennon")]
+    assert (a.title_raw, a.title_normalized, a.iswc, a.first_release_year) == ("Harbour", "harbour", None, 1964)
+    assert [(x.name_raw, x.name_normalized) for x in a.artists] == [("Mila Torv", "mila torv")]
     b = works["b.CSV"][0]
     assert (b.title_raw, b.iswc, b.first_release_year, b.source_format) == ("Song", "T-1", 1999, "csv")
     assert works["c.csv"][0].title_raw == ""
@@ -86,7 +86,7 @@ def test_json_cases(spark):
 
 def test_xml_cases(spark):
     files = [
-        ("a.xml", b'<?xml version="1.0"?><catalog><work><title> Crazy in Love </title><artist>Beyonc\xc3\xa9</artist><artist>Jay-Z</artist><iswc>T-1</iswc><year>2003</year></work><work><title>Imagine</title><year> 1971</year></work><group><work><title>deep</title></work></group></catalog>'),
+        ("a.xml", b'<?xml version="1.0"?><catalog><work><title> Paper Lanterns </title><artist>Odyss\xc3\xa9</artist><artist>Tam-O</artist><iswc>T-1</iswc><year>1987</year></work><work><title>Harbour</title><year> 1964</year></work><group><work><title>deep</title></work></group></catalog>'),
         ("b.XML", b'<feed xmlns="http://example.com/ns"><work><title>ns</title></work></feed>'),
         ("c.xml", b"<feed><work><title>cut</title>"),
         ("d.xml", b"<feed></feed>"),
@@ -94,9 +94,9 @@ def test_xml_cases(spark):
     ]
     works, rejects = _scan(spark, files)
     a = works["a.xml"]
-    assert [r.title_raw for r in a] == ["Crazy in Love", "Imagine"]
-    assert [[x.name_raw for x in r.artists] for r in a] == [["Beyoncé"], []]
-    assert a[0].title_normalized == "crazy in love" and a[0].iswc == "T-1" and a[0].first_release_year == 2003
+    assert [r.title_raw for r in a] == ["Paper Lanterns", "Harbour"]
+    assert [[x.name_raw for x in r.artists] for r in a] == [["Odyssé"], []]
+    assert a[0].title_normalized == "paper lanterns" and a[0].iswc == "T-1" and a[0].first_release_year == 1987
     assert a[1].first_release_year is None and a[1].iswc is None
     assert "b.XML" not in works and "b.XML" not in rejects and "d.xml" not in works
     e = works["e.xml"][0]
@@ -114,3 +114,17 @@ def test_same_works_in_three_formats_agree(spark, fmt):
     works, _ = _scan(spark, [(f"w.{fmt}", docs[fmt])])
     got = [(r.title_raw, r.title_normalized, [tuple(x) for x in r.artists], r.iswc, r.first_release_year) for r in works[f"w.{fmt}"]]
     assert got == [("Été", "ete", [("Zoé", "zoe")], None, 1999), ("Nuit", "nuit", [("Léa", "lea")], "T-9", 2001)]
+
+
+def test_files_are_read_whole_or_not_at_all(spark):
+    cell = "x" * 200_000
+    files = [
+        ("long.csv", f"title,artist\n{cell},A\n".encode()),
+        ("tail.json", b'[{"title": "a"}] rest'),
+        ("lines.json", b'{"works": [{"title": "a"}]}\n{"works": [{"title": "b"}]}'),
+        ("two.json", b'[{"title": "a"}], []'),
+        ("good.json", b' [{"title": "a"}]\n'),
+    ]
+    works, rejects = _scan(spark, files)
+    assert {path: [r.title_raw for r in rows] for path, rows in works.items() if rows} == {"long.csv": [cell], "good.json": ["a"]}
+    assert set(rejects) == {"tail.json", "lines.json", "two.json"}
