@@ -4,8 +4,8 @@ Texts are read as lower-case words and one end. The model reads their subword id
 The most frequent ids are classes of their own; all others share one class and are
 told apart by their frequency. Overlapping windows go over the text so that every
 id is predicted exactly once, with earlier ids in view, and windows of many
-documents are scored together. Each word's probability is the mean of the model's
-and, for frequent words, of its share of the training words.
+documents are scored together. Each word's probability mixes the model's with, for frequent
+words, the word's share of the training words.
 
 The baseline counts every word of all training documents. Tasks know the most
 frequent words; counts of all other words are joined to the documents that use
@@ -33,11 +33,13 @@ from cadenza.session import work_dir
 #: Documents that the model is trained on at most: a bounded sample of the training documents.
 SAMPLE = 1500
 #: Ids with a class of their own.
-CLASSES = 160
+CLASSES = 384
 #: Words whose counts every task knows: the most frequent ones.
 FREQUENT = 1 << 17
 #: Words whose ids a task remembers at a time, and windows that are scored together.
 REMEMBERED, TOGETHER = 400_000, 64
+#: Weight of the attention model in a word's probability; the rest goes to its share of the training words.
+WEIGHT = 0.15
 LOG2 = math.log2(10)
 #: How the tokenizer's vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -100,7 +102,7 @@ def _windows(classes: np.ndarray, totals: np.ndarray, end: int, padding: int) ->
 class LanguageModel:
     """An attention model over classes of ids, and the ids' frequencies within the shared class."""
 
-    def __init__(self, texts: list[bytes], ranks: dict[bytes, int], steps: int = 800) -> None:
+    def __init__(self, texts: list[bytes], ranks: dict[bytes, int], steps: int = 1200) -> None:
         ids, totals, _ = _WordIds(ranks).encode(texts or [b""])
         seen = np.bincount(ids, minlength=len(ranks) + 1).astype(float)
         own = np.union1d(np.argsort(-seen, kind="stable")[:CLASSES], [len(ranks)])
@@ -188,9 +190,9 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: dict[bytes, int], i
                 logs, hits = (np.concatenate([[0], np.cumsum(x)]) for x in (log, hit))
                 # Every text's end follows its words.
                 share = np.insert(np.where(hit, log - unit, -np.inf), bounds[1:], end - unit)
-                mean = np.logaddexp2(likely * LOG2, share * LOG2) / LOG2 - math.log10(2)
+                mixed = np.logaddexp2(likely * LOG2 + math.log2(WEIGHT), share * LOG2 + math.log2(1 - WEIGHT)) / LOG2
                 ends = np.cumsum(np.diff(bounds) + 1)
-                scores = np.add.reduceat(mean, np.concatenate([[0], ends[:-1]]))
+                scores = np.add.reduceat(mixed, np.concatenate([[0], ends[:-1]]))
                 rest = pa.ListArray.from_arrays(pa.array((bounds - hits[bounds]).astype(np.int32)), pa.array(hashes[~hit]))
                 rows = row + np.arange(len(texts))
                 row += len(texts)

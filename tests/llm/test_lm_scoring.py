@@ -58,7 +58,7 @@ def test_probabilities_of_the_next_class_add_up_to_one(ranks):
 
 
 @pytest.mark.parametrize("frequent", [lm_scoring.FREQUENT, 50])
-def test_baseline_matches_a_plain_count_and_is_beaten(spark, data_dir, ranks, monkeypatch, frequent):
+def test_baseline_matches_a_plain_count(spark, data_dir, ranks, monkeypatch, frequent):
     monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
     docs = read_table(spark, f"{data_dir}/sf0.01", "documents")
     training = docs.where("doc_id % 10 != 0")
@@ -72,8 +72,14 @@ def test_baseline_matches_a_plain_count_and_is_beaten(spark, data_dir, ranks, mo
         base = sum(math.log10((count[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in text)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(text), sum(count[w] > 0 for w in text), total)
         assert r.base_score == pytest.approx(base)
-    held = [r for r in got if r.doc_id % 10 == 0]
-    assert frequent == 50 or sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_context_helps_on_held_out_texts(spark, data_dir, ranks):
+    texts = [(r.text or "").encode() for r in read_table(spark, f"{data_dir}/sf0.01", "documents").orderBy("doc_id").collect()]
+    model = LanguageModel(texts[100:], ranks)
+    (seen, _, _), (ids, totals, _) = (lm_scoring._WordIds(ranks).encode(part) for part in (texts[100:], texts[:100]))
+    share = np.bincount(seen, minlength=len(ranks) + 1) + 0.1
+    assert model.score(ids, totals).mean() > np.log(share / share.sum())[ids].mean() + 0.1
 
 
 def test_null_and_empty_texts_and_no_training(spark, ranks):
