@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from cadenza.session import work_dir
 
+#: Labelled documents that the model learns from, about: a sample by a hash of their ids.
+SAMPLE = 200_000
 #: Words in the model at most: those with the strongest evidence.
 LEXICON = 50_000
 #: Weight of the prior, as a share of the corpus.
@@ -152,12 +154,16 @@ def _scan(docs: DataFrame, model: ToxicityModel, columns: list[str]) -> DataFram
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from all documents (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``: 0 or 1) covers.
+    """Learn from the documents (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``: 0 or 1) covers.
 
+    Beyond ``SAMPLE`` labels, a sample of about that size is used; its bound lets the
+    labels go to the texts, so that no text is shuffled.
     Without documents of both kinds the model finds nothing and scores all texts alike.
     """
     labels = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
-    rows = docs.select("doc_id", "text").where("text is not null").join(labels, "doc_id")
+    share = min(1.0, SAMPLE / max(labels.count(), 1))
+    labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(labels), "doc_id")
     path = work_dir(docs.sparkSession, "toxicity-train")
     rows.select("toxic", "text").write.parquet(path)
     rows = docs.sparkSession.read.schema("toxic long, text string").parquet(path)
