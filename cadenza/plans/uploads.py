@@ -21,6 +21,7 @@ from cadenza.schemas import CANONICAL_ARTIST, STORED_ARTIST
 from cadenza.session import work_dir
 from cadenza.sources import uploads
 from cadenza.sources.bronze import land, read_bronze
+from cadenza.sources.catalog import stage
 from cadenza.sources.silver import silver_with_order, write_silver_json as write_silver
 from cadenza.tables import read_table
 
@@ -35,7 +36,13 @@ def listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parsed_works(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """``(works, rejects)`` of every uploaded file version."""
-    return uploads.scan_mixed(listing(spark, tables_dir))
+    files = uploads.read_files(listing(spark, tables_dir))
+    return uploads.works(files), uploads.rejects(files)
+
+
+def _works_of(spark: SparkSession, tables_dir: str, source_format: str) -> DataFrame:
+    files = listing(spark, tables_dir).where(uploads.file_format() == source_format)
+    return uploads.works(uploads.read_files(files))
 
 
 def with_work_ids(works: DataFrame) -> DataFrame:
@@ -84,20 +91,17 @@ def scan_mixed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_csv_works(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Works of every uploaded CSV file version."""
-    works, _ = uploads.scan_csv(uploads.distinct_versions(listing(spark, tables_dir)))
-    return works.select(*uploads.WORK_COLUMNS)
+    return _works_of(spark, tables_dir, "csv").select(*uploads.WORK_COLUMNS)
 
 
 def scan_json_works(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Works of every uploaded JSON file version, with recording codes and external ids."""
-    works, _ = uploads.scan_json(uploads.distinct_versions(listing(spark, tables_dir)))
-    return works.select(*uploads.WORK_COLUMNS, "isrcs", "identifiers")
+    return _works_of(spark, tables_dir, "json").select(*uploads.WORK_COLUMNS, "isrcs", "identifiers")
 
 
 def scan_xml_works(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Works of every uploaded XML file version."""
-    works, _ = uploads.scan_xml(uploads.distinct_versions(listing(spark, tables_dir)))
-    return works.select(*uploads.WORK_COLUMNS)
+    return _works_of(spark, tables_dir, "xml").select(*uploads.WORK_COLUMNS)
 
 
 def work_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,22 +110,15 @@ def work_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_work_ids(works).select("path", "version_id", "row_ordinal", "business_key")
 
 
-def _text_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    files = uploads.distinct_versions(listing(spark, tables_dir))
-    csv_cells, _ = uploads.csv_cells(files)
-    xml_cells, _ = uploads.xml_cells(files)
-    return csv_cells.unionByName(xml_cells)
-
-
 def year_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw year text of CSV and XML records and its integer value."""
-    cells = _text_cells(spark, tables_dir)
+    cells = uploads.text_cells(listing(spark, tables_dir))
     return cells.select("path", "version_id", "row_ordinal", F.col("year").alias("year_text"), year_of("year").alias("first_release_year"))
 
 
 def clean_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stripped title and artist, and the code (null when empty), of CSV and XML records."""
-    cells = _text_cells(spark, tables_dir)
+    cells = uploads.text_cells(listing(spark, tables_dir))
     return cells.select(
         "path",
         "version_id",
@@ -132,24 +129,19 @@ def clean_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _json_works(spark: SparkSession, tables_dir: str) -> DataFrame:
-    works, _ = uploads.scan_json(uploads.distinct_versions(listing(spark, tables_dir)))
-    return works
-
-
 def year_from_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The integer year of every JSON item, following truthiness fallbacks."""
-    return _json_works(spark, tables_dir).select("path", "version_id", "row_ordinal", "first_release_year")
+    return _works_of(spark, tables_dir, "json").select("path", "version_id", "row_ordinal", "first_release_year")
 
 
 def artist_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ordered artist list of every JSON item."""
-    return _json_works(spark, tables_dir).select("path", "version_id", "row_ordinal", "artists")
+    return _works_of(spark, tables_dir, "json").select("path", "version_id", "row_ordinal", "artists")
 
 
 def external_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """External identifier map and recording codes of every JSON item."""
-    return _json_works(spark, tables_dir).select("path", "version_id", "row_ordinal", "identifiers", "isrcs")
+    return _works_of(spark, tables_dir, "json").select("path", "version_id", "row_ordinal", "identifiers", "isrcs")
 
 
 def file_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,20 +198,13 @@ def project_canonical(spark: SparkSession, tables_dir: str, run_time: datetime |
     )
 
 
-SILVER_EXTRA = (T.StructField("row_ordinal", T.LongType()), T.StructField("modification_time", T.TimestampType()))
-
-
-def write_upload_silver(works: DataFrame, silver_path: str) -> DataFrame:
-    """Write parsed works as silver JSON, one output per file version, and return them read back."""
-    write_silver(silver_records(works), silver_path)
-    return silver_with_order(works.sparkSession, silver_path, ("path", "version_id"), SILVER_EXTRA)
-
-
 def write_silver_json(spark: SparkSession, tables_dir: str, silver_path: str | None = None) -> DataFrame:
-    """Write every parsed file version's records as silver JSON and return them read back."""
-    works, _ = parsed_works(spark, tables_dir)
-    back = write_upload_silver(works, silver_path or work_dir(spark, "upload-silver"))
-    return back.select(
+    """Write every parsed file version's records as silver JSON and return those written, read back."""
+    silver_path = silver_path or work_dir(spark, "upload-silver")
+    records = stage(silver_records(parsed_works(spark, tables_dir)[0]), work_dir(spark, "silver-staging"))
+    write_silver(records, silver_path)
+    back = silver_with_order(spark, silver_path, uploads.FILE_KEY, [T.StructField("row_ordinal", T.LongType())])
+    return back.join(records.select(*uploads.FILE_KEY).distinct(), uploads.FILE_KEY, "left_semi").select(
         "path", "version_id", "row_ordinal", "work_id", "business_key", "title_raw", "title_normalized", "iswc", "artists", "first_release_year"
     )
 

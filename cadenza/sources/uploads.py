@@ -2,39 +2,40 @@
 
 The input is a DataFrame of file versions, ``path, version_id,
 modification_time, length, content`` (a ``binaryFile`` listing or the raw
-table has this shape). Files are spread over tasks; each file is read whole.
-The format is the lower-cased text after the path's last dot. Every reader
-returns works in one canonical row shape and a rejects frame with one row per
-file that failed as a whole; a file with no records gives neither.
+table has this shape). Files are spread over tasks; each file is read once and
+whole, or it fails as a whole with a reason. The format is the lower-cased text
+after the path's last dot and picks the reader. A version listed twice is the
+same file twice and counts once; copies are dropped by the place of their
+records, so no file's bytes are shuffled.
 
 * CSV: cells by exact header name (the last column of a repeated name wins),
   standard quoting, fully empty lines skipped, a byte-order mark ignored.
-* JSON: a top-level array or ``{"works": [...]}``; fields follow Python
-  truthiness fallbacks; invalid JSON, a repeated key, a non-object item or a
-  year that cannot become an integer fails the file. Parsed natively as VARIANT.
-* XML: the root's direct ``<work>`` children, the first of each field; parsed
-  natively with ``from_xml``. A root in a default namespace holds no works.
+* JSON: a top-level array or ``{"works": [...]}``; fields fall back when they are
+  empty; invalid JSON, a repeated key, a non-object item or a year that cannot
+  become an integer fails the file. Items are read as VARIANT.
+* XML: the root's direct ``<work>`` children without namespace, the first of each
+  field, and of a field the text before its first child element.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import json
 import sys
+from collections.abc import Callable, Mapping
+from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cadenza.functions.text import normalize_unicode, normalize_unicode_array, parse_whole_json, strip_whitespace, year_from_text
-from cadenza.schemas import PARSED_ARTIST, PARSED_ARTISTS
+from cadenza.functions.text import normalize_unicode, normalize_unicode_array, strip_whitespace, year_from_text
+from cadenza.schemas import PARSED_ARTISTS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FORMATS = ("csv", "json", "xml")
-
 WORK_COLUMNS = [
     "path",
     "version_id",
@@ -46,13 +47,9 @@ WORK_COLUMNS = [
     "first_release_year",
 ]
 MIXED_COLUMNS = [*WORK_COLUMNS, "source_format", "isrcs", "identifiers"]
-REJECT_COLUMNS = ["path", "version_id", "source_format", "reason"]
 FILE_KEY = ["path", "version_id"]
-
-
-def distinct_versions(listing: DataFrame) -> DataFrame:
-    """One row per ``(path, version_id)``; a version listed twice is the same file twice."""
-    return listing.dropDuplicates(FILE_KEY)
+#: The cells of a record, in the order in which readers give them.
+CELLS = ("title", "artist", "iswc", "year")
 
 
 def file_format(path: Column | str = "path") -> Column:
@@ -60,152 +57,96 @@ def file_format(path: Column | str = "path") -> Column:
     return F.lower(F.substring_index(F.col(path) if isinstance(path, str) else path, ".", -1))
 
 
-def decoded_text(content: Column | str = "content") -> Column:
-    """The content as text when it is valid UTF-8 (a leading byte-order mark removed), else null."""
-    c = F.col(content) if isinstance(content, str) else content
-    return F.regexp_replace(F.try_validate_utf8(c.cast("string")), "\\A\ufeff", "")
+# ---------------------------------------------------------------- from bytes to records
 
 
-def _rejects(df: DataFrame, fmt: str, reason: Column) -> DataFrame:
-    return df.select("path", "version_id", F.lit(fmt).alias("source_format"), reason.alias("reason"))
+def csv_records(content: bytes) -> list[list[str | None]]:
+    """The ``CELLS`` of every record after the header; line breaks inside quoted cells come back as ``\\n``."""
+    csv.field_size_limit(sys.maxsize)
+    text = content.decode("utf-8-sig").replace("\r\n", "\n").replace("\r", "\n")
+    records = csv.reader(io.StringIO(text))
+    place = {name: at for at, name in enumerate(next(records, []))}
+    wanted = [place.get(name, sys.maxsize) for name in CELLS]
+    return [[cells[at] if at < len(cells) else None for at in wanted] for cells in records if cells]
 
 
-def _one_artist(name: Column) -> Column:
-    """A one-element artist list for a non-empty name, else an empty list."""
-    artist = F.struct(name.alias("name_raw"), normalize_unicode(name).alias("name_normalized")).cast(PARSED_ARTIST)
-    return F.when(F.length(name) > 0, F.array(artist)).otherwise(F.array().cast(PARSED_ARTISTS))
+def xml_records(content: bytes) -> list[list[str | None]]:
+    """The ``CELLS`` of every work below the root, in any encoding that the document declares."""
+    return [[work.findtext(name) for name in CELLS] for work in ElementTree.fromstring(content).iterfind("work")]
 
 
-def _finish(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("title_normalized", normalize_unicode("title_raw"))
+def _unique_keys(pairs: list[tuple[str, object]]) -> dict[str, object]:
+    if len(dict(pairs)) < len(pairs):
+        raise ValueError("an object repeats a key")
+    return dict(pairs)
 
 
-# ---------------------------------------------------------------- CSV
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
 
-CSV_SPLIT = T.StructType(
-    [
-        T.StructField("header", T.ArrayType(T.StringType())),
-        T.StructField("rows", T.ArrayType(T.ArrayType(T.StringType()))),
-        T.StructField("error", T.StringType()),
-    ]
-)
 
+def json_records(content: bytes) -> list[list[str]]:
+    """The JSON text of every item, so that a file may be larger than one VARIANT."""
+    document = json.loads(content.decode("utf-8-sig"), object_pairs_hook=_unique_keys, parse_constant=_no_constant)
+    if isinstance(document, dict) and document:
+        if "works" not in document:
+            raise ValueError("object without works")
+        document = document["works"]
+    if not isinstance(document, list) and document != {}:
+        raise ValueError("not a list of works")
+    return [[json.dumps(item)] for item in document]
 
-def split_csv(text: str) -> tuple[list[str], list[list[str]], str | None]:
-    """Header and data records of one CSV document (standard quoting; empty lines skipped).
 
-    Line breaks are read universally, so ``\\r\\n`` and ``\\r`` inside quoted
-    cells come back as ``\\n``.
-    """
-    lines = io.StringIO(text.replace("\r\n", "\n").replace("\r", "\n"))
-    csv.field_size_limit(sys.maxsize)
-    try:
-        records = csv.reader(lines)
-        header = next(records, [])
-        return header, [cells for cells in records if cells], None
-    except csv.Error as err:
-        return [], [], f"malformed CSV: {err}"
-
-
-@F.pandas_udf(CSV_SPLIT)
-def _split_csv_batch(texts: pd.Series) -> pd.DataFrame:
-    parts = [split_csv(t) if t is not None else ([], [], None) for t in texts]
-    return pd.DataFrame({"header": [p[0] for p in parts], "rows": [p[1] for p in parts], "error": [p[2] for p in parts]})
-
-
-def _cell(header: Column, cells: Column, name: str) -> Column:
-    """The cell under the last header column named exactly ``name``; null when absent or the row is short."""
-    from_end = F.array_position(F.reverse(header), F.lit(name))
-    index = (F.size(header) - from_end + 1).cast("int")
-    return F.when(from_end > 0, F.try_element_at(cells, index))
-
-
-def csv_cells(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Raw ``title, artist, iswc, year`` cells per CSV record, and the rejected CSV files."""
-    csv_files = files.where(file_format() == "csv").select(*FILE_KEY, "modification_time", decoded_text().alias("text"))
-    split = csv_files.withColumn("split", F.when(F.col("text").isNotNull(), _split_csv_batch("text")))
-    reason = F.when(F.col("text").isNull(), F.lit("content is not valid UTF-8")).otherwise(F.col("split.error"))
-    rejects = _rejects(split.where(reason.isNotNull()), "csv", reason)
-    good = split.where(reason.isNull())
-    records = good.select(
-        *FILE_KEY, "modification_time", "split.header", F.posexplode("split.rows").alias("row_ordinal", "cells")
-    )
-    cells = records.select(
-        *FILE_KEY,
-        "modification_time",
-        F.col("row_ordinal").cast("bigint"),
-        *[_cell(F.col("header"), F.col("cells"), n).alias(n) for n in ("title", "artist", "iswc", "year")],
-    )
-    return cells, rejects
-
-
-def _text_fields(cells: DataFrame) -> DataFrame:
-    """Canonical fields from raw text cells (CSV and XML share the rules)."""
-    artist = strip_whitespace(F.coalesce("artist", F.lit("")))
-    return _finish(
-        cells.select(
-            *FILE_KEY,
-            "modification_time",
-            "row_ordinal",
-            strip_whitespace(F.coalesce("title", F.lit(""))).alias("title_raw"),
-            _one_artist(artist).alias("artists"),
-            F.when(F.length("iswc") > 0, F.col("iswc")).alias("iswc"),
-            year_from_text("year").alias("first_release_year"),
-        )
-    )
+Reader = Callable[[bytes], list[list[str | None]]]
 
+#: What reads a file of each format. A reader returns the ``CELLS`` of each record, and raises ``ValueError`` for a bad file.
+READERS: Mapping[str, Reader] = {"csv": csv_records, "json": json_records, "xml": xml_records}
 
-def scan_csv(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Canonical rows of every CSV file version, and the rejected ones."""
-    cells, rejects = csv_cells(files)
-    return _text_fields(cells), rejects
 
+def _split_with(readers: Mapping[str, Reader]):
+    """A function of format and content that gives a file's records or the reason why it can't be read."""
 
-# ---------------------------------------------------------------- XML
+    def split_one(fmt: str, content: bytes | None) -> tuple[list, str | None]:
+        if fmt not in readers:
+            return [], f"unsupported format: {fmt}"
+        if content is None:
+            return [], "no content"
+        try:
+            return readers[fmt](content), None
+        except (ValueError, LookupError, RecursionError, csv.Error, ElementTree.ParseError) as err:
+            return [], f"malformed {fmt}: {err}"
 
-_XML_FIELD = T.ArrayType(T.StringType())
-XML_DOCUMENT = T.StructType(
-    [
-        T.StructField(
-            "work",
-            T.ArrayType(T.StructType([T.StructField(n, _XML_FIELD) for n in ("title", "artist", "iswc", "year")])),
-        ),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
-)
-XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+    @F.pandas_udf("records array<array<string>>, error string")
+    def split(formats: pd.Series, contents: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([split_one(*file) for file in zip(formats, contents)], columns=["records", "error"])
 
-# A root element that declares a default namespace: its children are namespaced, so none is a plain <work>.
-_DEFAULT_NAMESPACE_ROOT = r"\A(?:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*<[A-Za-z_][^\s/>]*\s[^>]*?\bxmlns\s*="
+    return split
 
 
-def xml_cells(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Raw ``title, artist, iswc, year`` texts per direct ``<work>`` child, and the rejected XML files."""
-    xml_files = files.where(file_format() == "xml").select(*FILE_KEY, "modification_time", decoded_text().alias("text"))
-    parsed = xml_files.withColumn("doc", F.from_xml("text", XML_DOCUMENT, XML_OPTIONS))
-    reason = (
-        F.when(F.col("text").isNull(), F.lit("content is not valid UTF-8"))
-        .when(F.col("doc").isNull() | F.col("doc._corrupt_record").isNotNull(), F.lit("malformed XML"))
-    )
-    rejects = _rejects(parsed.where(reason.isNotNull()), "xml", reason)
-    good = parsed.where(reason.isNull()).where(~F.col("text").rlike(f"(?s){_DEFAULT_NAMESPACE_ROOT}"))
-    works = good.select(*FILE_KEY, "modification_time", F.posexplode("doc.work").alias("row_ordinal", "w"))
-    cells = works.select(
-        *FILE_KEY,
-        "modification_time",
-        F.col("row_ordinal").cast("bigint"),
-        *[F.get(F.col("w")[n], 0).alias(n) for n in ("title", "artist", "iswc", "year")],
-    )
-    return cells, rejects
+def split_files(listing: DataFrame, readers: Mapping[str, Reader] = READERS) -> DataFrame:
+    """``(path, version_id, modification_time, source_format, reason, row_ordinal, cells)``: the records of all files.
+
+    A file that can't be read gives one row with a ``reason``, and a file without
+    records one row without; both have no ``row_ordinal``.
+    """
+    file = [*FILE_KEY, "modification_time", "source_format"]
+    files = listing.withColumn("source_format", file_format())
+    content = F.when(F.col("source_format").isin(*readers), F.col("content"))
+    files = files.select(*file, _split_with(readers)("source_format", content).alias("split")).select(*file, "split.*")
+    items = F.when(F.col("source_format") == "json", F.transform("records", lambda cells: F.try_parse_json(cells[0])))
+    item_error = F.get(F.filter(F.transform(items, _item_error), lambda error: error.isNotNull()), 0)
+    files = files.withColumn("reason", F.coalesce("error", item_error))
+    records = F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("records")))
+    return files.select(*file, "reason", records.alias("row_ordinal", "cells")).dropDuplicates([*FILE_KEY, "row_ordinal"])
 
 
-def scan_xml(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Canonical rows of every XML file version, and the rejected ones."""
-    cells, rejects = xml_cells(files)
-    return _text_fields(cells), rejects
+def text_cells(listing: DataFrame) -> DataFrame:
+    """The ``CELLS`` of every CSV and XML record as they are in the file."""
+    rows = split_files(listing.where(file_format().isin("csv", "xml"))).where("row_ordinal is not null")
+    return rows.select(*FILE_KEY, F.col("row_ordinal").cast("bigint"), *[F.get("cells", F.lit(k)).alias(n) for k, n in enumerate(CELLS)])
 
 
-# ---------------------------------------------------------------- JSON
+# ---------------------------------------------------------------- fields of JSON items
 
 
 def _kind(v: Column) -> Column:
@@ -239,14 +180,9 @@ def _first_truthy(a: Column, b: Column) -> Column:
 
 
 def _as_text(v: Column) -> Column:
-    """A JSON value as Python's ``str`` gives it for strings, integers, floats and booleans."""
-    k = _kind(v)
-    return (
-        F.when(k == "STRING", F.try_variant_get(v, "$", "string"))
-        .when(k == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
-        .when(k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT"), F.try_variant_get(v, "$", "double").cast("string"))
-        .otherwise(F.try_variant_get(v, "$", "string"))
-    )
+    """A JSON value as text; numbers in their shortest decimal form, with all digits."""
+    value = F.try_variant_get(v, "$", "string")
+    return F.when(_kind(v) == "BOOLEAN", F.initcap(value)).otherwise(value)
 
 
 _INT_TEXT = r"(?U)\A[\s\x{1c}-\x{1f}]*[+-]?[0-9]+[\s\x{1c}-\x{1f}]*\z"
@@ -297,6 +233,7 @@ def _item_error(item: Column) -> Column:
     _, year_error = _year(_first_truthy(_field(item, "first-release-year"), _field(item, "year")))
     _, artist_error = _artist_names(item)
     return F.coalesce(
+        F.when(item.isNull(), F.lit("an item is too large")),
         F.when(~_kind(item).startswith("OBJECT"), F.lit("an item is not an object")),
         F.when(truthy(title) & (_kind(title) != "STRING"), F.lit("title is not text")),
         year_error,
@@ -304,99 +241,52 @@ def _item_error(item: Column) -> Column:
     )
 
 
-def json_items(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One VARIANT per JSON item with its ordinal, and the rejected JSON files."""
-    json_files = files.where(file_format() == "json").select(*FILE_KEY, "modification_time", decoded_text().alias("text"))
-    doc = json_files.withColumn("v", parse_whole_json("text"))
-    k = _kind(F.col("v"))
-    works = _field(F.col("v"), "works")
-    items = (
-        F.when(k.startswith("ARRAY"), F.try_variant_get("v", "$", "array<variant>"))
-        .when(k == "OBJECT<>", F.array().cast("array<variant>"))
-        .when(k.startswith("OBJECT") & works.isNotNull(), F.try_variant_get(works, "$", "array<variant>"))
-    )
-    doc = doc.withColumn("items", items)
-    first_error = F.get(F.filter(F.transform("items", _item_error), lambda e: e.isNotNull()), 0)
-    reason = (
-        F.when(F.col("text").isNull(), F.lit("content is not valid UTF-8"))
-        .when(F.col("v").isNull(), F.lit("not valid JSON, or an object repeats a key"))
-        .when(k.startswith("OBJECT") & (k != "OBJECT<>") & works.isNull(), F.lit("object without works"))
-        .when(F.col("items").isNull(), F.lit("not a list of works"))
-        .otherwise(first_error)
-    )
-    doc = doc.withColumn("reason", reason)
-    rejects = _rejects(doc.where(F.col("reason").isNotNull()), "json", F.col("reason"))
-    good = doc.where(F.col("reason").isNull())
-    exploded = good.select(*FILE_KEY, "modification_time", F.posexplode("items").alias("row_ordinal", "item"))
-    return exploded.withColumn("row_ordinal", F.col("row_ordinal").cast("bigint")), rejects
+# ---------------------------------------------------------------- canonical works
 
 
-def json_fields(items: DataFrame) -> DataFrame:
-    """Canonical fields of JSON items, plus ``isrcs`` and ``identifiers``."""
-    item = F.col("item")
-    title = _field(item, "title")
-    names, _ = _artist_names(item)
-    year, _ = _year(_first_truthy(_field(item, "first-release-year"), _field(item, "year")))
-    iswc = _field(item, "iswc")
-    isrcs = _field(item, "isrcs")
-    ident = _field(item, "id")
-    rows = items.select(
+def read_files(listing: DataFrame, readers: Mapping[str, Reader] = READERS) -> DataFrame:
+    """The canonical works of all files, with ``modification_time`` and ``reason``.
+
+    As in ``split_files``, files that failed and files without records have one row
+    each, without ``row_ordinal``. ``works`` and ``rejects`` tell the rows apart;
+    jobs that need both write this frame first, so that files are read once.
+    """
+    is_json, item = F.col("source_format") == "json", F.col("item")
+    title, artist, iswc, year = (F.get("cells", F.lit(k)) for k in range(len(CELLS)))
+    artist = strip_whitespace(F.coalesce(artist, F.lit("")))
+    json_title, json_iswc, isrcs, ident = (_field(item, name) for name in ("title", "iswc", "isrcs", "id"))
+    json_year, _ = _year(_first_truthy(_field(item, "first-release-year"), _field(item, "year")))
+    json_names, _ = _artist_names(item)
+    no_texts = F.array().cast("array<string>")
+
+    rows = split_files(listing, readers).withColumn("item", F.when(is_json, F.try_parse_json(F.get("cells", F.lit(0)))))
+    rows = rows.select(
         *FILE_KEY,
         "modification_time",
-        "row_ordinal",
-        strip_whitespace(F.coalesce(F.when(truthy(title), _as_text(title)), F.lit(""))).alias("title_raw"),
-        names.alias("names"),
-        F.when(truthy(iswc), _as_text(iswc)).alias("iswc"),
-        year.alias("first_release_year"),
+        "source_format",
+        "reason",
+        F.col("row_ordinal").cast("bigint"),
+        strip_whitespace(F.coalesce(F.when(is_json, F.when(truthy(json_title), _as_text(json_title))).otherwise(title), F.lit(""))).alias("title_raw"),
+        F.when(is_json, json_names).when(F.length(artist) > 0, F.array(artist)).otherwise(no_texts).alias("names"),
+        F.when(is_json, F.when(truthy(json_iswc), _as_text(json_iswc))).when(F.length(iswc) > 0, iswc).alias("iswc"),
+        F.when(is_json, json_year).otherwise(year_from_text(year)).alias("first_release_year"),
         F.when(truthy(isrcs) & _kind(isrcs).startswith("ARRAY"), F.try_variant_get(isrcs, "$", "array<string>"))
         .when(truthy(isrcs), F.array(_as_text(isrcs)))
-        .otherwise(F.array().cast("array<string>"))
+        .otherwise(no_texts)
         .alias("isrcs"),
         F.when(truthy(ident), F.create_map(F.lit("musicbrainz"), _as_text(ident)))
         .otherwise(F.create_map().cast("map<string,string>"))
         .alias("identifiers"),
     )
-    rows = rows.withColumn(
-        "artists",
-        F.arrays_zip(F.col("names").alias("name_raw"), normalize_unicode_array("names").alias("name_normalized")).cast(
-            PARSED_ARTISTS
-        ),
-    ).drop("names")
-    return _finish(rows)
-
-
-def scan_json(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Canonical rows of every JSON file version, and the rejected ones."""
-    items, rejects = json_items(files)
-    return json_fields(items), rejects
+    artists = F.arrays_zip(F.col("names").alias("name_raw"), normalize_unicode_array("names").alias("name_normalized"))
+    return rows.withColumns({"title_normalized": normalize_unicode("title_raw"), "artists": artists.cast(PARSED_ARTISTS)}).drop("names")
 
 
-# ---------------------------------------------------------------- all formats
+def works(files: DataFrame) -> DataFrame:
+    """The works among the rows of ``read_files``."""
+    return files.where("row_ordinal is not null").drop("reason")
 
 
-def scan_mixed(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Works of every readable file version with ``source_format``, and one reject per failed version.
-
-    Keeps ``modification_time`` for arrival ordering.
-    """
-    files = distinct_versions(listing)
-    csv_rows, csv_rejects = scan_csv(files)
-    xml_rows, xml_rejects = scan_xml(files)
-    json_rows, json_rejects = scan_json(files)
-    empty_ids = F.create_map().cast("map<string,string>")
-    no_isrcs = F.array().cast("array<string>")
-    cols = [*WORK_COLUMNS, "source_format", "isrcs", "identifiers", "modification_time"]
-    rows = (
-        csv_rows.withColumns({"source_format": F.lit("csv"), "isrcs": no_isrcs, "identifiers": empty_ids})
-        .select(*cols)
-        .unionByName(
-            xml_rows.withColumns({"source_format": F.lit("xml"), "isrcs": no_isrcs, "identifiers": empty_ids}).select(*cols)
-        )
-        .unionByName(json_rows.withColumn("source_format", F.lit("json")).select(*cols))
-    )
-    unsupported = files.where(~file_format().isin(*FORMATS))
-    other_rejects = unsupported.select(
-        "path", "version_id", file_format().alias("source_format"), F.concat(F.lit("unsupported format: "), file_format()).alias("reason")
-    )
-    rejects = csv_rejects.unionByName(xml_rejects).unionByName(json_rejects).unionByName(other_rejects)
-    return rows, rejects
+def rejects(files: DataFrame) -> DataFrame:
+    """``(path, version_id, source_format, reason)`` of the files that ``read_files`` could not read."""
+    return files.where("reason is not null").select(*FILE_KEY, "source_format", "reason")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.operators import gate, loading
+from cadenza.plans.ingest import run_state
 from cadenza.plans.uploads import RECORD_ORDER, silver_records
 from cadenza.schemas import CATALOG, FILE_LISTING, SEEN_KEYS
 from cadenza.sources import uploads
@@ -60,9 +61,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, store: IngestStore) -> None:
         ensure_table(spark, path, schema)
     staging = f"{store.checkpoint_path}/staging/batch={batch_id}"
     done = read_or_empty(spark, store.manifest_path, RUN_STATE).where(F.col("batch") != batch_id).select(*FILE_KEY)
-    files = stage(uploads.distinct_versions(batch).join(done, FILE_KEY, "left_anti"), f"{staging}/files")
-    works, rejects = uploads.scan_mixed(files)
-    records = stage(silver_records(works), f"{staging}/records")
+    files = stage(uploads.read_files(batch.join(done, FILE_KEY, "left_anti")), f"{staging}/files")
+    records = silver_records(uploads.works(files))
     write_silver_json(records, store.silver_path)
 
     own_ids = records.select("work_id")
@@ -74,20 +74,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, store: IngestStore) -> None:
     new_index = loading.unknown_to(loaded.select("business_key", "work_id"), read_index(spark, store.index_path))
     append(stage(new_index, f"{staging}/index"), store.index_path)
 
-    ratios = gate.file_ratios(records, FILE_KEY)
-    counts = loaded.groupBy(*FILE_KEY).agg(F.count(F.lit(1)).alias("n"))
-    failed = rejects.select(*FILE_KEY, F.lit(True).alias("failed"))
-    state = files.select(*FILE_KEY).join(failed, FILE_KEY, "left").join(ratios, FILE_KEY, "left").join(counts, FILE_KEY, "left")
-    parsed = F.col("failed").isNull()
-    valid = parsed & F.coalesce(F.col("valid"), F.lit(False))
-    rows = state.select(
-        *FILE_KEY,
-        F.when(parsed, F.coalesce("total", F.lit(0))).cast("bigint").alias("count"),
-        valid.alias("valid"),
-        F.when(parsed, F.coalesce("valid_ratio", F.lit(0.0))).alias("valid_ratio"),
-        F.when(valid, F.coalesce("n", F.lit(0))).cast("bigint").alias("loaded"),
-        F.lit(batch_id).cast("bigint").alias("batch"),
-    )
+    rows = run_state(files, loaded).withColumn("batch", F.lit(batch_id).cast("bigint"))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(store.manifest_path)
 
 

@@ -18,7 +18,8 @@ LISTING = "path string, version_id string, modification_time timestamp, length l
 def _scan(spark, files):
     when = dt.datetime(2026, 1, 5)
     rows = [(p, "v1", when, len(c), c) for p, c in files]
-    works, rejects = uploads.scan_mixed(spark.createDataFrame(rows, LISTING))
+    found = uploads.read_files(spark.createDataFrame(rows + rows[:1], LISTING))  # the first file is listed twice
+    works, rejects = uploads.works(found), uploads.rejects(found)
     by_file = {}
     for r in works.collect():
         by_file.setdefault(r.path, []).append(r)
@@ -128,3 +129,29 @@ def test_files_are_read_whole_or_not_at_all(spark):
     works, rejects = _scan(spark, files)
     assert {path: [r.title_raw for r in rows] for path, rows in works.items() if rows} == {"long.csv": [cell], "good.json": ["a"]}
     assert set(rejects) == {"tail.json", "lines.json", "two.json"}
+
+
+def test_xml_fields_and_documents(spark):
+    # Made up for the test, broken documents included.
+    files = [
+        ("tail.xml", b"<r><work><title>a</title></work></r> rest"),
+        ("roots.xml", b"<r><work><title>a</title></work></r><r/>"),
+        ("space.xml", b'<r><work xmlns="u"><title>a</title></work><work><title>b</title></work></r>'),
+        ("child.xml", b"<r><work><title>A<b>x</b>z</title></work></r>"),
+        ("latin.xml", '<?xml version="1.0" encoding="ISO-8859-1"?><r><work><title>Été</title></work></r>'.encode("latin-1")),
+        ("empty.xml", b""),
+    ]
+    works, rejects = _scan(spark, files)
+    assert {path: [r.title_raw for r in rows] for path, rows in works.items()} == {"space.xml": ["b"], "child.xml": ["A"], "latin.xml": ["Été"]}
+    assert set(rejects) == {"tail.xml", "roots.xml", "empty.xml"}
+
+
+def test_json_ids_keep_all_digits(spark):
+    works, _ = _scan(spark, [("ids.json", b'[{"id": 18446744073709551615}, {"id": 12345678.5}, {"id": "x1"}, {"id": 0}, {"id": -7}]')])
+    assert [r.identifiers.get("musicbrainz") for r in works["ids.json"]] == ["18446744073709551615", "12345678.5", "x1", None, "-7"]
+
+
+def test_other_formats_by_their_own_reader(spark):
+    readers = {**uploads.READERS, "lst": lambda content: [[line, None, None, None] for line in content.decode().splitlines()]}
+    files = spark.createDataFrame([("a.lst", "v1", dt.datetime(2026, 1, 5), 3, b"x\ny")], LISTING)
+    assert sorted(r.title_raw for r in uploads.works(uploads.read_files(files, readers)).collect()) == ["x", "y"]
