@@ -13,6 +13,7 @@ from cadenza.operators import gate, loading
 from cadenza.operators.dedup import SILVER_ARRIVAL, first_seen_per_key
 from cadenza.operators.linking import link_works
 from cadenza.schemas import CATALOG, CATALOG_COLUMNS
+from cadenza.session import work_dir
 from cadenza.sources.catalog import read_catalog
 from cadenza.tables import read_table
 
@@ -82,9 +83,12 @@ def artists_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.artists_json(_catalog(spark, tables_dir))
 
 
-def catalog_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A new catalog snapshot where the latest silver write per key replaces the row."""
-    return loading.upsert_latest(_catalog(spark, tables_dir), _silver(spark, tables_dir))
+def catalog_upsert_latest(spark: SparkSession, tables_dir: str, snapshot_path: str | None = None) -> DataFrame:
+    """Write a new catalog snapshot where the latest silver write per key replaces the row, and return it read back."""
+    snapshot = loading.upsert_latest(_catalog(spark, tables_dir), _silver(spark, tables_dir))
+    snapshot_path = snapshot_path or work_dir(spark, "catalog-snapshot")
+    snapshot.write.parquet(snapshot_path)  # fails if anything is there already
+    return read_catalog(spark, snapshot_path)
 
 
 def page_by_arrival(spark: SparkSession, tables_dir: str, limit: int = 50, offset: int = 0) -> DataFrame:
