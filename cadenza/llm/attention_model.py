@@ -10,6 +10,8 @@ import numpy as np
 
 CONTEXT, STEP = 16, 32
 WINDOW = CONTEXT + STEP
+#: Predictions whose classes are weighed at a time, so that they fit a processor's cache.
+ROWS = 256
 #: A key is visible to a query unless it comes later.
 VISIBLE = np.arange(WINDOW)[None, :] <= np.arange(CONTEXT, WINDOW)[:, None]
 
@@ -96,26 +98,40 @@ class AttentionModel:
                 self.weights[k] -= (now * mean[k] / (np.sqrt(square[k]) + 1e-8)).astype(np.float32)
 
     def prepare(self) -> None:
-        """Tables of what each input contributes at each place, so that scoring only looks them up."""
-        w = self.weights
-        seen = w["inputs"][:, None] + w["places"]
-        self.seen = seen[:, CONTEXT:].copy()
-        self.queries = self.seen @ w["query"] * np.float32(w["query"].shape[0] ** -0.5)
-        self.keys, self.values = seen @ w["key"], seen @ w["value"]
+        """Small tables of what each input and each place contribute, so that scoring only looks them up and adds."""
+        w, scale = self.weights, np.float32(self.weights["query"].shape[0] ** -0.5)
+        self.inputs, self.places = (np.hstack([w[k] @ w["key"], w[k] @ w["value"], w[k] @ w["query"] * scale, w[k]]) for k in ("inputs", "places"))
+        self.weight_of_class = np.exp(w["bias"])
+        self.room = {}
+
+    def _room(self, name: str, *shape: int) -> np.ndarray:
+        """Memory that successive calls share: new pages for each call would cost more than the arithmetic."""
+        size = int(np.prod(shape))
+        if name not in self.room or self.room[name].size < size:
+            self.room[name] = np.empty(size, np.float32)
+        return self.room[name][:size].reshape(shape)
 
     def score(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """Natural log-probabilities of the next classes ``y`` of windows ``x``; places without one hold any number."""
-        w, every, asked = self.weights, np.arange(WINDOW), np.arange(STEP)
-        late = x[:, CONTEXT:]
-        attention = np.exp(self.queries[late, asked] @ self.keys[x, every].transpose(0, 2, 1))
+        w, width, n = self.weights, self.weights["query"].shape[0], len(x)
+        found = np.take(self.inputs, x, axis=0, out=self._room("inputs", n, WINDOW, 4 * width), mode="clip")
+        found += self.places
+        keys, values = found[..., :width], found[..., width : 2 * width]
+        queries, seen = found[:, CONTEXT:, 2 * width : 3 * width], found[:, CONTEXT:, 3 * width :]
+        attention = np.matmul(queries, keys.transpose(0, 2, 1), out=self._room("attention", n, STEP, WINDOW))
+        np.exp(attention, out=attention)
         attention *= VISIBLE
-        mixed = attention @ self.values[x, every]
+        mixed = np.matmul(attention, values, out=self._room("mixed", n, STEP, width))
         mixed /= attention.sum(-1, keepdims=True)
-        mixed += self.seen[late, asked]
-        mixed = mixed.reshape(-1, mixed.shape[-1])
-        last = mixed + np.maximum(mixed @ w["up"], 0) @ w["down"]
-        out = last @ w["out"]
-        out += w["bias"]
-        chosen = out[np.arange(len(out)), np.maximum(y, 0).ravel()]
-        np.exp(out, out=out)
-        return (chosen - np.log(out @ np.ones(out.shape[1], np.float32))).reshape(y.shape)
+        mixed += seen
+        mixed = mixed.reshape(-1, width)
+        hidden = np.matmul(mixed, w["up"], out=self._room("hidden", n * STEP, w["up"].shape[1]))
+        np.maximum(hidden, 0, out=hidden)
+        mixed += hidden @ w["down"]
+        goal, found = np.maximum(y, 0).ravel(), np.empty(n * STEP, np.float32)
+        for start in range(0, len(found), ROWS):
+            rows = slice(start, start + ROWS)
+            out = np.matmul(mixed[rows], w["out"], out=self._room("out", len(found[rows]), len(w["bias"])))
+            found[rows] = out[np.arange(len(out)), goal[rows]]
+            found[rows] -= np.log(np.exp(out, out=out) @ self.weight_of_class)
+        return (found + w["bias"][goal]).reshape(y.shape)

@@ -36,6 +36,16 @@ def test_gradients_match_finite_differences():
         assert (up - down) / 2e-5 == pytest.approx(found[name][at], abs=1e-5), name
 
 
+def test_scoring_gives_the_loss_of_training():
+    rng = np.random.default_rng(3)
+    model = AttentionModel(rng.random(50) * 9)
+    model.prepare()
+    for n in (40, 3, 17):
+        x, y = rng.integers(0, 51, (n, WINDOW)), rng.integers(-1, 50, (n, STEP))
+        loss, _ = model.gradients(x, y)
+        assert -model.score(x, y)[y >= 0].mean() == pytest.approx(loss, abs=1e-4)
+
+
 def test_every_id_is_predicted_once_from_the_ids_before_it():
     texts = [np.arange(n) % 90 for n in (1, STEP, STEP + 1, 200)]
     x, y = lm_scoring._windows(np.concatenate(texts), np.array([len(t) for t in texts]), 98, 99)
