@@ -101,7 +101,6 @@ class AttentionModel:
         """Small tables of what each input and each place contribute, so that scoring only looks them up and adds."""
         w, scale = self.weights, np.float32(self.weights["query"].shape[0] ** -0.5)
         self.inputs, self.places = (np.hstack([w[k] @ w["key"], w[k] @ w["value"], w[k] @ w["query"] * scale, w[k]]) for k in ("inputs", "places"))
-        self.weight_of_class = np.exp(w["bias"])
         self.room = {}
 
     def _room(self, name: str, *shape: int) -> np.ndarray:
@@ -132,6 +131,8 @@ class AttentionModel:
         for start in range(0, len(found), ROWS):
             rows = slice(start, start + ROWS)
             out = np.matmul(mixed[rows], w["out"], out=self._room("out", len(found[rows]), len(w["bias"])))
+            out += w["bias"]
             found[rows] = out[np.arange(len(out)), goal[rows]]
-            found[rows] -= np.log(np.exp(out, out=out) @ self.weight_of_class)
-        return (found + w["bias"][goal]).reshape(y.shape)
+            found[rows] -= np.log(np.exp(out, out=out) @ np.ones(out.shape[1], np.float32))
+        # Rounding may put a certain class just above zero.
+        return np.minimum(found, 0).reshape(y.shape)
