@@ -4,12 +4,12 @@ Texts are read as lower-case words and one end. The model reads their subword id
 The most frequent ids are classes of their own; all others share one class and are
 told apart by their frequency. Overlapping windows go over the text so that every
 id is predicted exactly once, with earlier ids in view, and windows of many
-documents are scored together. Each word's probability mixes the model's with, for frequent
-words, the word's share of the training words.
+documents are scored together. Each word's probability mixes the model's with the
+word's share of the training words.
 
 The baseline counts every word of all training documents. Tasks know the most
 frequent words; counts of all other words are joined to the documents that use
-them, so no task ever needs the whole vocabulary.
+them, with what the model made of each use, so no task ever needs the whole vocabulary.
 """
 
 from __future__ import annotations
@@ -193,20 +193,25 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: dict[bytes, int], i
                 mixed = np.logaddexp2(likely * LOG2 + math.log2(WEIGHT), share * LOG2 + math.log2(1 - WEIGHT)) / LOG2
                 ends = np.cumsum(np.diff(bounds) + 1)
                 scores = np.add.reduceat(mixed, np.concatenate([[0], ends[:-1]]))
-                rest = pa.ListArray.from_arrays(pa.array((bounds - hits[bounds]).astype(np.int32)), pa.array(hashes[~hit]))
+                others = pa.StructArray.from_arrays([hashes[~hit], np.delete(likely, ends - 1)[~hit]], ["word", "likely"])
+                rest = pa.ListArray.from_arrays(pa.array((bounds - hits[bounds]).astype(np.int32)), others)
                 rows = row + np.arange(len(texts))
                 row += len(texts)
                 columns = [batch["doc_id"].slice(start, len(texts)), rows, np.diff(bounds) + 1, np.diff(hits[bounds]), np.diff(logs[bounds]), scores, rest]
                 names = ["doc_id", "row", "n_tokens", "hits", "logs", "score", "rest"]
                 yield pa.record_batch([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names)
 
-    schema = "doc_id long, row long, n_tokens long, hits long, logs double, score double, rest array<long>"
+    schema = "doc_id long, row long, n_tokens long, hits long, logs double, score double, rest array<struct<word: long, likely: double>>"
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     rows.mapInArrow(score, schema).write.parquet(f"{path}/texts")
     rows = spark.read.schema(schema).parquet(f"{path}/texts")
-    rare = rows.select("row", F.explode("rest").alias("word")).join(words, "word")
+    rare = rows.select("row", F.inline("rest")).join(words, "word")
+    # The tasks gave these words the model's part only; their share comes on top, as a sum of logarithms that can't overflow.
+    part, share = F.col("likely") + math.log10(WEIGHT), F.log10(F.col("n") + 0.1) - unit + math.log10(1 - WEIGHT)
+    gain = F.greatest(share - part, F.lit(0.0)) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(share - part)))
     # A word that training lacks adds log10(0.1) = -1; known ones make up the difference.
-    rare = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 0.1) + 1).alias("added"))
+    added = F.sum(F.log10(F.col("n") + 0.1) + 1).alias("added")
+    rare = rare.groupBy("row").agg(F.count("*").alias("more"), added, F.sum(gain).alias("gain"))
     base = F.col("logs") + F.coalesce("added", F.lit(0.0)) - F.size("rest") + end - F.col("n_tokens") * unit
     return rows.join(rare, "row", "left").select(
         "doc_id",
@@ -214,5 +219,5 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: dict[bytes, int], i
         (F.col("hits") + F.coalesce("more", F.lit(0)) + int(n_texts > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"),
     )

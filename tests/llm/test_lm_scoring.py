@@ -84,6 +84,15 @@ def test_baseline_matches_a_plain_count(spark, data_dir, ranks, monkeypatch, fre
         assert r.base_score == pytest.approx(base)
 
 
+def test_scores_do_not_depend_on_how_many_words_tasks_know(spark, data_dir, ranks, monkeypatch):
+    docs = read_table(spark, f"{data_dir}/sf0.001", "documents").where("doc_id is not null")
+    scores = []
+    for frequent in (lm_scoring.FREQUENT, 50):
+        monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
+        scores.append(sorted((r.doc_id, r.score) for r in score_texts(docs, docs, ranks).collect()))
+    assert [s for _, s in scores[0]] == pytest.approx([s for _, s in scores[1]])
+
+
 def test_context_helps_on_held_out_texts(spark, data_dir, ranks):
     texts = [(r.text or "").encode() for r in read_table(spark, f"{data_dir}/sf0.01", "documents").orderBy("doc_id").collect()]
     model = LanguageModel(texts[100:], ranks)
