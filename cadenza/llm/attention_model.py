@@ -17,8 +17,10 @@ VISIBLE = np.arange(WINDOW)[None, :] <= np.arange(CONTEXT, WINDOW)[:, None]
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(-1, keepdims=True))
-    return x / x.sum(-1, keepdims=True)
+    x = x - x.max(-1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(-1, keepdims=True)
+    return x
 
 
 def _across(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -30,7 +32,7 @@ class AttentionModel:
     """One attention layer and one hidden layer over ``classes`` inputs, the last of which is padding."""
 
     def __init__(self, frequencies: np.ndarray, width: int = 32, hidden: int = 64) -> None:
-        rng, classes = np.random.default_rng(0), len(frequencies)
+        rng, classes, self.taken = np.random.default_rng(0), len(frequencies), 0
         draw = lambda *shape: (rng.normal(size=shape) / np.sqrt(shape[0])).astype(np.float32)
         self.weights = {
             "inputs": draw(classes + 1, width) * 4,
@@ -54,15 +56,8 @@ class AttentionModel:
         mixed = asked + attention @ value
         hidden = np.maximum(mixed @ w["up"], 0)
         last = mixed + hidden @ w["down"]
-        likely = _softmax(last @ w["out"] + w["bias"])
-
-        real = y >= 0
-        at = (*np.nonzero(real), y[real])
-        loss = float(-np.log(np.maximum(likely[at], 1e-12)).mean())
-        d_out = likely * real[..., None]
-        d_out[at] -= 1
-        d_out /= np.float32(real.sum())
-        d_last = d_out @ w["out"].T
+        loss, d_last, d_weights, d_bias = self._predicted(last.reshape(-1, last.shape[-1]), y.ravel())
+        d_last = d_last.reshape(last.shape)
         d_hidden = (d_last @ w["down"].T) * (hidden > 0)
         d_mixed = d_last + d_hidden @ w["up"].T
         d_attention = d_mixed @ value.transpose(0, 2, 1)
@@ -71,7 +66,8 @@ class AttentionModel:
         d_seen = d_key @ w["key"].T + d_value @ w["value"].T
         d_seen[:, CONTEXT:] += d_mixed + d_query @ w["query"].T
         d_inputs = np.zeros_like(w["inputs"])
-        np.add.at(d_inputs, x.ravel(), d_seen.reshape(-1, d_seen.shape[-1]))
+        for k in range(d_seen.shape[-1]):
+            d_inputs[:, k] = np.bincount(x.ravel(), d_seen[..., k].ravel(), len(d_inputs))
         return loss, {
             "inputs": d_inputs,
             "places": d_seen.sum(0),
@@ -80,22 +76,50 @@ class AttentionModel:
             "value": _across(seen, d_value),
             "up": _across(mixed, d_hidden),
             "down": _across(hidden, d_last),
-            "out": _across(last, d_out),
-            "bias": d_out.sum((0, 1)),
+            "out": d_weights,
+            "bias": d_bias,
         }
 
+    def _predicted(self, last: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        """Mean loss of the last layer, and the gradients of its inputs, weights and bias."""
+        weights, bias, real = self.weights["out"], self.weights["bias"], y >= 0
+        loss, d_last, d_weights, d_bias = 0.0, np.empty_like(last), np.zeros_like(weights), np.zeros_like(bias)
+        for start in range(0, len(y), ROWS):
+            rows = slice(start, start + ROWS)
+            likely = _softmax(last[rows] @ weights + bias)
+            at = (np.flatnonzero(real[rows]), y[rows][real[rows]])
+            loss -= float(np.log(np.maximum(likely[at], 1e-12)).sum())
+            likely[at] -= 1
+            likely *= (real[rows, None] / max(real.sum(), 1)).astype(likely.dtype)
+            d_last[rows] = likely @ weights.T
+            d_weights += last[rows].T @ likely
+            d_bias += likely.sum(0)
+        return loss / max(int(real.sum()), 1), d_last, d_weights, d_bias
+
     def train(self, x: np.ndarray, y: np.ndarray, steps: int = 800, batch: int = 64, rate: float = 3e-3) -> None:
-        """Fit the weights by Adam with a falling rate."""
-        rng = np.random.default_rng(1)
-        mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
+        """Fit the weights to windows drawn at random, by steps of a falling rate."""
+        rng, self.taken = np.random.default_rng(1), 0
         for step in range(1, steps + 1):
             rows = rng.integers(0, len(x), batch)
-            _, found = self.gradients(x[rows], y[rows])
-            now = rate * (1 - step / (steps + 1)) * np.sqrt(1 - 0.98**step) / (1 - 0.9**step)
-            for k, g in found.items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.02 * (g * g - square[k])
-                self.weights[k] -= (now * mean[k] / (np.sqrt(square[k]) + 1e-8)).astype(np.float32)
+            self._step(x[rows], y[rows], rate * (1 - step / (steps + 1)))
+
+    def train_on_all(self, x: np.ndarray, y: np.ndarray, batch: int = 64, rate: float = 5e-4) -> None:
+        """Fit the weights further to every window once; successive calls go on from each other."""
+        order = np.random.default_rng(1).permutation(len(x))
+        for start in range(0, len(x), batch):
+            rows = order[start : start + batch]
+            self._step(x[rows], y[rows], rate * len(rows) / batch)
+
+    def _step(self, x: np.ndarray, y: np.ndarray, rate: float) -> None:
+        """One step of Adam."""
+        if not self.taken:
+            self.mean, self.square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
+        self.taken += 1
+        now = rate * np.sqrt(1 - 0.98**self.taken) / (1 - 0.9**self.taken)
+        for k, g in self.gradients(x, y)[1].items():
+            self.mean[k] += 0.1 * (g - self.mean[k])
+            self.square[k] += 0.02 * (g * g - self.square[k])
+            self.weights[k] -= (now * self.mean[k] / (np.sqrt(self.square[k]) + 1e-8)).astype(np.float32)
 
     def prepare(self) -> None:
         """Small tables of what each input and each place contribute, so that scoring only looks them up and adds."""

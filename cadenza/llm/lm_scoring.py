@@ -2,7 +2,9 @@
 
 Texts are read as lower-case words and one end. The model reads their subword ids.
 The most frequent ids are classes of their own; all others share one class and are
-told apart by their frequency. Overlapping windows go over the text so that every
+told apart by their frequency; both follow from counts over all training documents. The
+model starts from a sample, then every task trains it on all of its documents, and
+the tasks' weights are averaged. Overlapping windows go over the text so that every
 id is predicted exactly once, with earlier ids in view, and windows of many
 documents are scored together. Each word's probability mixes the model's with the
 word's share of the training words.
@@ -15,6 +17,7 @@ them, with what the model made of each use, so no task ever needs the whole voca
 from __future__ import annotations
 
 import base64
+import copy
 import math
 from array import array
 from collections.abc import Iterator
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +33,7 @@ from cadenza.llm.attention_model import CONTEXT, STEP, WINDOW, AttentionModel
 from cadenza.llm.words import groups, packed, unpacked, word_hashes
 from cadenza.session import work_dir
 
-#: Documents that the model is trained on at most: a bounded sample of the training documents.
+#: Documents that the model starts from at most, before it is trained on all of them.
 SAMPLE = 1500
 #: Ids with a class of their own.
 CLASSES = 384
@@ -102,23 +105,25 @@ def _windows(classes: np.ndarray, totals: np.ndarray, end: int, padding: int) ->
 class LanguageModel:
     """An attention model over classes of ids, and the ids' frequencies within the shared class."""
 
-    def __init__(self, texts: list[bytes], ranks: dict[bytes, int], steps: int = 1200) -> None:
+    def __init__(self, texts: list[bytes], ranks: dict[bytes, int], steps: int = 1200, seen: np.ndarray | None = None) -> None:
         ids, totals, _ = _WordIds(ranks).encode(texts or [b""])
-        seen = np.bincount(ids, minlength=len(ranks) + 1).astype(float)
+        seen = np.bincount(ids, minlength=len(ranks) + 1).astype(float) if seen is None else seen
         own = np.union1d(np.argsort(-seen, kind="stable")[:CLASSES], [len(ranks)])
         self.classes = np.full(len(seen), len(own), np.int64)
         self.classes[own] = np.arange(len(own))
         rest = np.where(self.classes == len(own), seen + 0.1, 0)
         self.within = np.log(np.where(rest > 0, rest / max(rest.sum(), 1e-9), 1))
-        classes = self.classes[ids]
         self.end, self.padding = int(self.classes[len(ranks)]), len(own) + 1
-        self.model = AttentionModel(np.bincount(classes, minlength=len(own) + 1).astype(float))
-        self.model.train(*_windows(classes, totals, self.end, self.padding), steps=steps)
+        self.model = AttentionModel(np.bincount(self.classes, seen, len(own) + 1))
+        self.model.train(*self.windows(ids, totals), steps=steps)
         self.model.prepare()
 
+    def windows(self, ids: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _windows(self.classes[ids], totals, self.end, self.padding)
+
     def score(self, ids: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """The natural log-probability of each id."""
-        x, y = _windows(self.classes[ids], totals, self.end, self.padding)
+        x, y = self.windows(ids, totals)
         found = np.concatenate([self.model.score(x[k : k + TOGETHER], y[k : k + TOGETHER]) for k in range(0, len(x), TOGETHER)])
         return found[y >= 0].astype(float) + self.within[ids]
 
@@ -152,6 +157,62 @@ def _vocabulary(part: pa.Table) -> pa.Table:
     return pa.table(dict(zip(("word", "n"), _summed([unpacked(part)]))))
 
 
+def _id_counts(ranks: Broadcast):
+    """How often a task's texts hold each id."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, seen = _WordIds(ranks.value), np.zeros(len(ranks.value) + 1)
+        for batch in batches:
+            for _, texts in groups(batch["text"]):
+                seen += np.bincount(encoder.encode(texts)[0], minlength=len(seen))
+        at = np.flatnonzero(seen)
+        yield pa.record_batch([pa.array(at, pa.int32()), pa.array(seen[at])], ["at", "value"])
+
+    return counts
+
+
+def _trained_weights(shared: Broadcast):
+    """A task's weights after training on all its texts, times the number of its windows, which comes last."""
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (model, ranks), n = shared.value, 0
+        encoder, attention = _WordIds(ranks), copy.deepcopy(model.model)
+        for batch in batches:
+            for _, texts in groups(batch["text"]):
+                x, y = model.windows(*encoder.encode(texts)[:2])
+                attention.train_on_all(x, y)
+                n += len(x)
+        if n:
+            found = np.concatenate([*(w.ravel() for w in attention.weights.values()), [1]]) * float(n)
+            yield pa.record_batch([pa.array(range(len(found)), pa.int32()), pa.array(found)], ["at", "value"])
+
+    return trained
+
+
+def _sums(texts: DataFrame, numbers, size: int) -> np.ndarray:
+    """The sum over all tasks of ``size`` numbers that each makes from its texts."""
+    rows = texts.mapInArrow(numbers, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
+    found = np.zeros(size)
+    found[rows["at"].to_numpy(np.int64)] = rows["value"]
+    return found
+
+
+def learn(texts: DataFrame, ranks: dict[bytes, int], steps: int = 1200) -> LanguageModel:
+    """A model of all rows of the column ``text``, which holds no nulls."""
+    context = texts.sparkSession.sparkContext
+    seen = _sums(texts, _id_counts(context.broadcast(ranks)), len(ranks) + 1)
+    sample = texts.orderBy(F.xxhash64("text"), "text").limit(SAMPLE).toArrow()["text"].cast(pa.binary()).to_pylist()
+    model = LanguageModel(sample, ranks, steps, seen)
+    weights = model.model.weights
+    *found, n = _sums(texts, _trained_weights(context.broadcast((model, ranks))), sum(w.size for w in weights.values()) + 1)
+    if n:
+        ends = np.cumsum([w.size for w in weights.values()])[:-1]
+        parts = np.split((np.array(found) / n).astype(np.float32), ends)
+        model.model.weights = {k: part.reshape(w.shape) for (k, w), part in zip(weights.items(), parts)}
+        model.model.prepare()
+    return model
+
+
 def score_texts(docs: DataFrame, training: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` for every row of ``docs``, learned from ``training``.
 
@@ -172,8 +233,7 @@ def score_texts(docs: DataFrame, training: DataFrame, ranks: dict[bytes, int], i
     unit = math.log10(total + 0.1 * (distinct + (n_texts > 0) + 1))
     end = math.log10(n_texts + 0.1)
     top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas().sort_values("word")
-    sample = learned.orderBy(F.xxhash64("text"), "text").limit(SAMPLE).toArrow()["text"].cast(pa.binary()).to_pylist()
-    shared = spark.sparkContext.broadcast((LanguageModel(sample, ranks), ranks, top["word"].to_numpy(), top["n"].to_numpy()))
+    shared = spark.sparkContext.broadcast((learn(learned, ranks), ranks, top["word"].to_numpy(), top["n"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, ranks, known, n = shared.value

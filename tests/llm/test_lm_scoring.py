@@ -101,6 +101,17 @@ def test_context_helps_on_held_out_texts(spark, data_dir, ranks):
     assert model.score(ids, totals).mean() > np.log(share / share.sum())[ids].mean() + 0.1
 
 
+def test_the_model_learns_from_texts_outside_its_first_sample(spark, ranks, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "SAMPLE", 1)
+    texts = [w * 1500 for w in ("red green blue ", "one two three ") for _ in range(40)]
+    model = lm_scoring.learn(spark.createDataFrame([(t,) for t in texts], "text string"), ranks, steps=30)
+    encoded = [lm_scoring._WordIds(ranks).encode([t.encode()])[:2] for t in (texts[0], texts[-1])]
+    seen = sum(40.0 * np.bincount(ids, minlength=len(ranks) + 1) for ids, _ in encoded)
+    for sample, other in ((texts[0], encoded[1]), (texts[-1], encoded[0])):
+        start = LanguageModel([sample.encode()], ranks, steps=30, seen=seen)
+        assert model.score(*other).mean() > start.score(*other).mean() + 0.1
+
+
 def test_null_and_empty_texts_and_no_training(spark, ranks):
     docs = spark.createDataFrame([(1, None, 1.0), (1, None, 1.0), (None, " ", 2.0), (2, "word " * 5000, None)], "doc_id long, text string, score double")
     got = score_texts(docs, docs.limit(0), ranks).collect()
