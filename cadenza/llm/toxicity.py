@@ -112,23 +112,22 @@ def _rated(found: DataFrame, toxic: int, clean: int) -> DataFrame:
 def _weights(rows: DataFrame) -> dict[bytes, float]:
     """Log-odds of the words that mark toxic documents.
 
-    The words that stand out are counted again, once for each word that follows
-    them: a document that was copied many times proves nothing more than one.
+    Words count once for each different text that holds them: a document that was
+    copied many times proves nothing more than one, and a word proves as much in a
+    set phrase as elsewhere.
     """
+    first = rows.groupBy("toxic", F.xxhash64("text")).agg(F.min("row").alias("row")).select("row")
+    texts = rows.join(F.broadcast(first), "row")  # at most one number for each document of the sample
     spaced = F.split(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), r"[\x20\x09-\x0D]+")
-    words = rows.select("toxic", F.filter(spaced, lambda word: word != "").alias("words"))
-    counts = [F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")]
-    found = words.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(*counts)
+    words = texts.select("toxic", F.explode(F.array_distinct(spaced)).alias("word")).where("word != ''")
+    found = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     path = work_dir(rows.sparkSession, "toxicity-words")
     found.write.parquet(path)
     found = rows.sparkSession.read.schema(found.schema).parquet(path)
     toxic, clean = found.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
         return {}
-    likely = F.broadcast(_rated(found, toxic, clean).select("word"))  # at most LEXICON words
-    pairs = words.select("toxic", F.explode(F.arrays_zip("words", F.slice("words", 2, F.size("words")).alias("next"))).alias("pair"))
-    pairs = pairs.select("toxic", F.col("pair.words").alias("word"), F.xxhash64("pair.next").alias("next")).join(likely, "word")
-    return {r["word"].encode(): r["odds"] for r in _rated(pairs.distinct().groupBy("word").agg(*counts), toxic, clean).collect()}
+    return {r["word"].encode(): r["odds"] for r in _rated(found, toxic, clean).collect()}
 
 
 def _scan(docs: DataFrame, model: ToxicityModel, columns: list[str]) -> DataFrame:
@@ -165,8 +164,8 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
     rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(labels), "doc_id")
     path = work_dir(docs.sparkSession, "toxicity-train")
-    rows.select("toxic", "text").write.parquet(path)
-    rows = docs.sparkSession.read.schema("toxic long, text string").parquet(path)
+    rows.select(F.monotonically_increasing_id().alias("row"), "toxic", "text").write.parquet(path)
+    rows = docs.sparkSession.read.schema("row long, toxic long, text string").parquet(path)
     model = ToxicityModel(_weights(rows))
     if not model.weights:
         return ToxicityModel({}, slope=0.0, offset=-1.0)

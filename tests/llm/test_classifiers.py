@@ -36,6 +36,17 @@ def test_held_out_toxicity(spark, data_dir):
     assert len(toxicity.score_toxicity(odd, toxicity.train(odd, labels.limit(0))).collect()) == 3
 
 
+def test_words_of_set_phrases_mark_toxic_texts(spark):
+    # Made-up words: "zorb" stands in one phrase only, in many different texts.
+    rng = random.Random(4)
+    filler = lambda: " ".join(f"w{rng.randrange(300)}" for _ in range(20))
+    rows = [(i, f"{filler()} zorb quux {filler()}" if i % 2 else filler(), i % 2) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert b"zorb" in toxicity.train(df, df).weights
+    copies = spark.createDataFrame([(i, rows[1][1] if i % 2 else filler(), i % 2) for i in range(400)], df.schema)
+    assert b"zorb" not in toxicity.train(copies, copies).weights
+
+
 def test_held_out_languages(spark, data_dir):
     docs = read_table(spark, f"{data_dir}/sf0.01", "documents")
     model = language_id.train(docs.where("doc_id % 4 != 2"))
