@@ -17,12 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from cadenza.llm.sampling import distinct_texts
 
 #: Columns that n-grams are hashed to.
 COLUMN_BITS = 13
 COLUMNS = 1 << COLUMN_BITS
-#: Training documents per language at most: the bounded sample that the weights are fitted on.
+#: Different training texts per language at most: the bounded sample that the weights are fitted on.
 SAMPLE = 1000
 #: Characters counted at once, so that memory does not follow the longest text.
 CHUNK = 1 << 18
@@ -108,14 +109,12 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn from all rows that have both a text and a language; the weights from at most ``SAMPLE`` of each language."""
+    """Learn from all rows that have both a text and a language; the weights from at most ``SAMPLE`` different texts of each language."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
     known = dict(rows.select("text").mapInArrow(_document_counts, "part int, docs long").groupBy("part").agg(F.sum("docs")).collect())
     total = known.pop(-1, 0)
     idf = np.log((1 + total) / (1 + np.array([known.get(k, 0) for k in range(COLUMNS)]))).astype(np.float32) + 1
-    # The sample keeps hashed texts apart from their order in the table, so reruns agree.
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = rows.withColumn("at", F.row_number().over(order)).where(F.col("at") <= SAMPLE)
+    sample = distinct_texts(rows, SAMPLE, "lang")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = LanguageModel([], np.empty(0), np.empty(0), idf)

@@ -30,10 +30,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.attention_model import CONTEXT, STEP, WINDOW, AttentionModel
+from cadenza.llm.sampling import distinct_texts
 from cadenza.llm.words import groups, packed, unpacked, word_hashes
 from cadenza.session import work_dir
 
-#: Documents that the model starts from at most, before it is trained on all of them.
+#: Different documents that the model starts from at most, before it is trained on all of them.
 SAMPLE = 1500
 #: Ids with a class of their own.
 CLASSES = 384
@@ -201,7 +202,7 @@ def learn(texts: DataFrame, ranks: dict[bytes, int], steps: int = 1200) -> Langu
     """A model of all rows of the column ``text``, which holds no nulls."""
     context = texts.sparkSession.sparkContext
     seen = _sums(texts, _id_counts(context.broadcast(ranks)), len(ranks) + 1)
-    sample = texts.orderBy(F.xxhash64("text"), "text").limit(SAMPLE).toArrow()["text"].cast(pa.binary()).to_pylist()
+    sample = distinct_texts(texts, SAMPLE).toArrow()["text"].cast(pa.binary()).to_pylist()
     model = LanguageModel(sample, ranks, steps, seen)
     weights = model.model.weights
     *found, n = _sums(texts, _trained_weights(context.broadcast((model, ranks))), sum(w.size for w in weights.values()) + 1)

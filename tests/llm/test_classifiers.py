@@ -55,3 +55,15 @@ def test_held_out_languages(spark, data_dir):
     odd = spark.createDataFrame([(1, None), (2, "12 !"), (3, "")], "doc_id long, text string")
     assert {r.lang_pred for r in language_id.identify(odd, model).collect()} == {"und"}
     assert language_id.keep_identified(odd, model).count() == 0
+
+
+def test_copies_do_not_fill_the_sample_of_a_language(spark, monkeypatch):
+    # Made-up texts: each language has one text in hundreds of copies, and its hash comes first.
+    monkeypatch.setattr(language_id, "SAMPLE", 20)
+    fitted = []
+    monkeypatch.setattr(language_id, "fit", lambda x, y, languages, idf: fitted.append((x, y)))
+    rows = [(f"{lang} {k if k < 40 else copied}", lang) for lang, copied in (("aa", 1), ("bb", 31)) for k in range(400)]
+    language_id.train(spark.createDataFrame(rows, "text string, lang string"))
+    ((x, y),) = fitted
+    assert [int((y == k).sum()) for k in (0, 1)] == [20, 20]
+    assert len({row.tobytes() for row in x}) == 40
