@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import language_id, toxicity
+from cadenza.llm import language_id, quality_rules, toxicity
 from cadenza.llm.decontamination import find_leaks
 from cadenza.llm.jaccard_join import link_documents
 from cadenza.llm.lm_scoring import read_ranks, score_texts
@@ -81,3 +81,9 @@ def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, tables_dir, "documents"), _remainder(10) == 0
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return score_texts(docs, docs.where(~held_out), ranks).withColumn("held_out", held_out)
+
+
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's counts, whether it is within the fixed limits, and whether it is kept, learned from all labels."""
+    docs = read_table(spark, tables_dir, "documents")
+    return quality_rules.judge(docs, quality_rules.train(docs, read_table(spark, tables_dir, "labels")))
