@@ -98,9 +98,3 @@ def year_from_text(value: Column | str) -> Column:
     c = _col(value)
     return F.when(c.rlike(r"\A[0-9]+\z"), c.try_cast("int"))
 
-
-def parse_whole_json(text: Column | str) -> Column:
-    """The one JSON document that ``text`` consists of, as a VARIANT; null when it is malformed or anything follows it."""
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text) if isinstance(text, str) else text, F.lit("\n,0]")))
-    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 2
-    return F.when(alone, F.try_variant_get(listed, "$", "array<variant>")[0])

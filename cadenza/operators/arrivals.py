@@ -1,26 +1,67 @@
 """Queue messages announcing uploads: one row per announced file, failures kept apart.
 
-A message body is JSON. Not JSON, JSON null, a number or a boolean fails the
-message; an object without ``Records``, an array or a string is skipped
-silently. Each element of ``Records`` must hold text at ``s3.bucket.name``
-and ``s3.object.key``; at the first element that does not, the message fails,
-while the elements before it still count. Redeliveries of a message carry the
-same body and count once. All of it is evaluated per message with native
-VARIANT and array functions, without a shuffle beyond the one that merges
-redeliveries.
+A message body is JSON; of a repeated key the last value counts. Not JSON, JSON
+null, a number or a boolean fails the message; an object without ``Records``, an
+array or a string is skipped silently. Each element of ``Records`` must hold text
+at ``s3.bucket.name`` and ``s3.object.key``; at the first element that does not,
+the message fails, while the elements before it still count. Redeliveries of a
+message carry the same body and count once. Bodies are parsed once per message in
+Arrow batches, after the one shuffle that merges redeliveries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _text_at(element: object, *path: str) -> str | None:
+    for name in path:
+        element = element.get(name) if isinstance(element, dict) else None
+    # Half of a surrogate pair is valid in JSON, but not in a column of text.
+    return element.encode("utf-8", "replace").decode() if isinstance(element, str) else None
 
-from cadenza.functions.text import parse_whole_json
 
+def read_body(body: str | None) -> tuple[list[dict], str | None]:
+    """The files that a message announces, in order, and why it fails, if it does."""
+    try:
+        document = json.loads(body or "", parse_constant=_no_constant, parse_int=float)
+    except (ValueError, RecursionError):
+        return [], "body is not JSON"
+    if document is None or isinstance(document, (bool, float)):
+        return [], "body is JSON, but neither an object, a list nor text"
+    if not isinstance(document, dict) or "Records" not in document:
+        return [], None
+    if not isinstance(document["Records"], list):
+        return [], "Records is not a list"
+    files = []
+    for at, element in enumerate(document["Records"]):
+        bucket, key = _text_at(element, "s3", "bucket", "name"), _text_at(element, "s3", "object", "key")
+        if bucket is None or key is None:
+            return files, f"record {at} lacks s3.bucket.name or s3.object.key"
+        files.append({"record_index": at, "bucket": bucket, "object_key": key})
+    return files, None
 
-def _text_at(element: Column, path: str) -> Column:
-    value = F.try_variant_get(element, path, "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+_ANNOUNCED = T.StructType([T.StructField("record_index", T.IntegerType()), T.StructField("bucket", T.StringType()), T.StructField("object_key", T.StringType())])
+_READ = T.StructType([T.StructField("records", T.ArrayType(_ANNOUNCED)), T.StructField("reason", T.StringType())])
+
+
+@F.pandas_udf(_READ)
+def _read_bodies(bodies: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([read_body(body) for body in bodies], columns=["records", "reason"])
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -34,29 +75,8 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 def parse_bodies(messages: DataFrame) -> DataFrame:
     """Per distinct message: the announced ``records`` (index, bucket, key) kept, and ``reason`` when it failed."""
-    v = parse_whole_json("body")
-    kind = F.schema_of_variant(v)
-    has_records = kind.startswith("OBJECT") & F.try_variant_get(v, "$.Records", "variant").isNotNull()
-    elements = F.try_variant_get(v, "$.Records", "array<variant>")
-    pairs = F.transform(
-        elements,
-        lambda e, i: F.struct(
-            i.alias("record_index"), _text_at(e, "$.s3.bucket.name").alias("bucket"), _text_at(e, "$.s3.object.key").alias("object_key")
-        ),
-    )
-    parsed = distinct_messages(messages).withColumns({"_kind": kind, "_has": has_records, "_pairs": pairs})
-    bad = F.filter("_pairs", lambda p: p["bucket"].isNull() | p["object_key"].isNull())
-    first_bad = F.get(bad, 0)["record_index"]
-    reason = (
-        F.when(F.col("_kind").isNull(), F.lit("body is not JSON"))
-        .when(F.col("_kind").isin("VOID", "BOOLEAN", "BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | F.col("_kind").startswith("DECIMAL"), F.concat(F.lit("body is JSON "), F.lower(F.col("_kind"))))
-        .when(~F.col("_has"), F.lit(None))
-        .when(F.col("_pairs").isNull(), F.lit("Records is not a list"))
-        .when(first_bad.isNotNull(), F.concat(F.lit("record "), first_bad.cast("string"), F.lit(" lacks s3.bucket.name or s3.object.key")))
-    )
-    kept = F.when(~F.col("_has"), F.array()).when(first_bad.isNotNull(), F.slice("_pairs", 1, first_bad)).otherwise(F.col("_pairs"))
-    kept = F.when(F.col("_kind").isNull(), F.array()).otherwise(F.coalesce(kept, F.array()))
-    return parsed.select("message_id", "deliveries", "first_received_at", kept.alias("records"), reason.alias("reason"))
+    parsed = distinct_messages(messages).withColumn("read", _read_bodies("body"))
+    return parsed.select("message_id", "deliveries", "first_received_at", "read.records", "read.reason")
 
 
 def explode_arrivals(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.keys import recording_key
 from cadenza.functions.text import normalize_ascii, normalize_unicode
 from cadenza.operators import quality
 from cadenza.operators.dedup import best_score_per_key
-from cadenza.schemas import BULK_SILVER_COLUMNS
+from cadenza.schemas import BULK_SILVER, BULK_SILVER_COLUMNS
+from cadenza.sources import versions
+from cadenza.sources.catalog import read_or_empty
+
+#: One row per refinement run; ``version`` is null for a run that was stopped.
+RUNS = (
+    "run int, recorded_at timestamp, text string, dedup boolean, rows_in long, discarded long, duplicates long, rows_out long, "
+    "outcomes array<struct<rule: string, outcome: string, failure_reason: string, metric: double>>, version int, silver_rows long"
+)
 
 TEXT_FORMS = {"ascii": normalize_ascii, "unicode": normalize_unicode}
 
@@ -69,13 +78,13 @@ def funnel(recordings: DataFrame, text: str = "ascii") -> DataFrame:
 
 @dataclass
 class RefineResult:
-    """What one refinement run did: its funnel counts, rule outcomes and, if written, the silver dataset."""
+    """What one refinement run did: its funnel counts, rule outcomes and, if it passed, its version of the silver dataset."""
 
     rows_in: int
     cleaned: int
     rows_out: int
     outcomes: list[quality.Outcome]
-    silver_path: str | None
+    version: int | None = None
 
     @property
     def discarded(self) -> int:
@@ -85,43 +94,52 @@ class RefineResult:
     def duplicates(self) -> int:
         return self.cleaned - self.rows_out
 
-    @property
-    def passed(self) -> bool:
-        return all(o.passed for o in self.outcomes)
+
+def read_silver(spark: SparkSession, silver_path: str, version: int | None = None) -> DataFrame:
+    """A version of the silver dataset, by default the current one; empty before the first."""
+    return versions.read_version(spark, silver_path, BULK_SILVER, version)
+
+
+def read_runs(spark: SparkSession, silver_path: str) -> DataFrame:
+    """Every refinement run into the silver dataset, stopped ones included, with the outcome of each rule."""
+    return read_or_empty(spark, f"{silver_path}/runs", RUNS)
+
+
+def _record(spark: SparkSession, silver_path: str, result: RefineResult, text: str, dedup: bool) -> None:
+    run = read_runs(spark, silver_path).count() + 1
+    silver_rows = result.rows_out if result.version else read_silver(spark, silver_path).count()
+    counts = (result.rows_in, result.discarded, result.duplicates, result.rows_out)
+    outcomes = [(o.rule, o.outcome, o.failure_reason, o.metric) for o in result.outcomes]
+    row = (run, datetime.now(timezone.utc), text, dedup, *counts, outcomes, result.version, silver_rows)
+    spark.createDataFrame([row], RUNS).coalesce(1).write.mode("append").parquet(f"{silver_path}/runs")
 
 
 def refine(
     recordings: DataFrame,
     silver_path: str,
-    staging_path: str,
     text: str = "ascii",
     dedup: bool = True,
     score_order: str = "text",
     rules=quality.BULK_RULES,
 ) -> RefineResult:
-    """Refine the export into the silver dataset, or raise ``DataQualityGateFailed`` and write nothing.
+    """Refine the export into the next version of the silver dataset, or raise ``DataQualityGateFailed`` and publish nothing.
 
-    The rows to write are staged once at ``staging_path``, a fresh folder in
-    shared storage; the funnel counts are observed while staging, and the
-    rules run on the staged rows, so the gate checks exactly the rows that are
-    written. Only after every rule passes is ``silver_path`` replaced whole.
+    The rows are written once, into the folder of the coming version. Funnel counts
+    are observed on the way and the rules run on the written rows. Only when
+    every rule passes does the version become the current one. Each run is recorded
+    with its counts and outcomes before a failure is raised.
     """
     spark = recordings.sparkSession
     seen_in, seen_kept = Observation("rows_in"), Observation("cleaned")
     observed = recordings.observe(seen_in, F.count(F.lit(1)).alias("n"))
     kept = drop_blank_titles(normalize_recordings(observed, text)).observe(seen_kept, F.count(F.lit(1)).alias("n"))
     rows = best_score_per_key(kept, score_order=score_order) if dedup else kept
-    rows.select(*BULK_SILVER_COLUMNS).write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    outcomes = quality.evaluate(staged, rules)
-    result = RefineResult(
-        rows_in=seen_in.get["n"],
-        cleaned=seen_kept.get["n"],
-        rows_out=spark.read.parquet(staging_path).count(),
-        outcomes=outcomes,
-        silver_path=None,
-    )
-    quality.enforce(outcomes)
-    staged.write.mode("overwrite").parquet(silver_path)
-    result.silver_path = silver_path
+    folder = versions.new_folder(silver_path)
+    rows.select(*BULK_SILVER_COLUMNS).write.parquet(folder)
+    written = spark.read.schema(BULK_SILVER).parquet(folder)
+    result = RefineResult(seen_in.get["n"], seen_kept.get["n"], written.count(), quality.evaluate(written, rules))
+    if all(o.passed for o in result.outcomes):
+        result.version = versions.publish(spark, silver_path, folder)
+    _record(spark, silver_path, result, text, dedup)
+    quality.enforce(result.outcomes)
     return result

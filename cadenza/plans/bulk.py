@@ -11,17 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.functions.text import normalize_ascii, normalize_unicode
+from cadenza.functions.keys import stable_uuid
+from cadenza.functions.text import normalize_ascii, normalize_unicode, strip_whitespace
 from cadenza.operators import quality
-from cadenza.operators.recordings import (
-    candidates,
-    funnel,
-    normalize_recordings,
-    refine,
-    survivors,
-)
+from cadenza.operators.changes import changes
 from cadenza.operators.dedup import best_score_per_key
+from cadenza.operators.recordings import candidates, funnel, normalize_recordings, read_runs, read_silver, refine, survivors
+from cadenza.plans.ingest import add_unknown
+from cadenza.schemas import STORED_ARTISTS
 from cadenza.session import work_dir
+from cadenza.sources import versions
 from cadenza.sources.bulk import scan_bulk_csv
 from cadenza.tables import read_table
 
@@ -33,10 +32,9 @@ def _export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refine_export(spark: SparkSession, recordings: DataFrame, silver_path: str | None = None, **options) -> DataFrame:
-    """Refine ``recordings`` into ``silver_path`` and return the dataset as read back."""
+    """Refine ``recordings`` into the silver dataset at ``silver_path`` and return its new version as read back."""
     silver_path = silver_path or work_dir(spark, "bulk-silver")
-    result = refine(recordings, silver_path, work_dir(spark, "bulk-staging"), **options)
-    return spark.read.parquet(result.silver_path)
+    return read_silver(spark, silver_path, refine(recordings, silver_path, **options).version)
 
 
 def refine_dump(spark: SparkSession, tables_dir: str, silver_path: str | None = None) -> DataFrame:
@@ -49,35 +47,31 @@ def refine_dump_unicode(spark: SparkSession, tables_dir: str, silver_path: str |
     return refine_export(spark, _export(spark, tables_dir), silver_path, text="unicode")
 
 
-def refine_dump_folder(spark: SparkSession, bronze_path: str, silver_path: str, **options) -> DataFrame:
+def refine_dump_folder(spark: SparkSession, bronze_path: str, silver_path: str, multi_line: bool = False, **options) -> DataFrame:
     """The production entry point: refine a folder of export CSV files into ``silver_path``."""
-    return refine_export(spark, scan_bulk_csv(spark, bronze_path), silver_path, **options)
+    return refine_export(spark, scan_bulk_csv(spark, bronze_path, multi_line), silver_path, **options)
 
 
 def _outcome_rows(spark: SparkSession, outcomes) -> DataFrame:
     return quality.outcomes_frame(spark, outcomes).select("rule", "outcome", "failure_reason")
 
 
-def refine_dump_without_dedup(spark: SparkSession, tables_dir: str, silver_path: str | None = None) -> DataFrame:
-    """Run the refinement with deduplication off; the gate stops it when keys repeat. Returns the outcomes."""
-    silver_path = silver_path or work_dir(spark, "bulk-silver")
+def _outcomes_without_dedup(spark: SparkSession, tables_dir: str, silver_path: str) -> list[quality.Outcome]:
     try:
-        result = refine(_export(spark, tables_dir), silver_path, work_dir(spark, "bulk-staging"), dedup=False)
-        outcomes = result.outcomes
+        return refine(_export(spark, tables_dir), silver_path, dedup=False).outcomes
     except quality.DataQualityGateFailed as failure:
-        outcomes = failure.outcomes
-    return _outcome_rows(spark, outcomes)
+        return failure.outcomes
+
+
+def refine_dump_without_dedup(spark: SparkSession, tables_dir: str, silver_path: str | None = None) -> DataFrame:
+    """Run the refinement with deduplication off; the gate stops it when keys repeat. Returns the outcomes."""
+    return _outcome_rows(spark, _outcomes_without_dedup(spark, tables_dir, silver_path or work_dir(spark, "bulk-silver")))
 
 
 def gate_on_rules(spark: SparkSession, tables_dir: str, silver_path: str | None = None) -> DataFrame:
-    """The rules that fail on undeduplicated rows; the gated write raises and writes nothing."""
-    silver_path = silver_path or work_dir(spark, "bulk-silver")
-    try:
-        result = refine(_export(spark, tables_dir), silver_path, work_dir(spark, "bulk-staging"), dedup=False)
-        failed = [o for o in result.outcomes if not o.passed]
-    except quality.DataQualityGateFailed as failure:
-        failed = failure.failed
-    return quality.outcomes_frame(spark, failed).select("rule", "failure_reason")
+    """The rules that fail on undeduplicated rows; the gated write raises and publishes nothing."""
+    outcomes = _outcomes_without_dedup(spark, tables_dir, silver_path or work_dir(spark, "bulk-silver"))
+    return quality.outcomes_frame(spark, [o for o in outcomes if not o.passed]).select("rule", "failure_reason")
 
 
 def write_silver_parquet(spark: SparkSession, tables_dir: str, silver_path: str | None = None) -> DataFrame:
@@ -85,6 +79,56 @@ def write_silver_parquet(spark: SparkSession, tables_dir: str, silver_path: str
     return refine_export(spark, _export(spark, tables_dir), silver_path)
 
 
+def refine_run_history(spark: SparkSession, tables_dir: str, silver_path: str | None = None) -> DataFrame:
+    """The recorded figures of two refinements into one silver dataset: with deduplication, then without, which repeated keys stop."""
+    silver_path = silver_path or work_dir(spark, "bulk-silver")
+    for dedup in (True, False):
+        try:
+            refine(_export(spark, tables_dir), silver_path, dedup=dedup)
+        except quality.DataQualityGateFailed:
+            pass  # recorded all the same
+    failed = F.transform(F.filter("outcomes", lambda o: o["outcome"] != quality.PASSED), lambda o: o["rule"])
+    return read_runs(spark, silver_path).select(
+        "run", "dedup", "rows_in", "discarded", "duplicates", "rows_out",
+        F.array_sort(failed).alias("failed_rules"), F.col("version").isNotNull().alias("written"), "silver_rows",
+    )
+
+
+def refined_changes(spark: SparkSession, exports: list[DataFrame], silver_path: str) -> DataFrame:
+    """Refine successive exports into versions of one silver dataset and compare the last two states of it.
+
+    An export that fails a rule makes no version, so its state is what was current before.
+    """
+    states = [0]
+    for export in exports:
+        try:
+            refine(export, silver_path)
+        except quality.DataQualityGateFailed:
+            pass
+        states.append(versions.current(spark, silver_path))
+    before, after = (read_silver(spark, silver_path, state) for state in states[-2:])
+    return changes(before, after, "business_key", "recording_mbid")
+
+
+def load_refined(spark: SparkSession, recordings: DataFrame, catalog: str, index: str, silver_path: str | None = None) -> DataFrame:
+    """Refine an export and add the works that neither ``catalog`` nor ``index`` knows; returns the catalog rows added.
+
+    Nothing is added when the refinement fails a rule. A credit stays one artist.
+    """
+    credit = strip_whitespace("artist_credit_name")
+    artist = F.struct(credit.alias("raw"), F.col("artist_primary").alias("norm"))
+    works = refine_export(spark, recordings, silver_path, text="unicode").select(
+        stable_uuid(F.lit("bulk"), "business_key").alias("work_id"),
+        "business_key",
+        "title_normalized",
+        strip_whitespace("recording_name").alias("title_raw"),
+        F.lit(None).cast("string").alias("iswc"),
+        F.when(F.length(credit) > 0, F.array(artist)).otherwise(F.array().cast(STORED_ARTISTS)).alias("artists"),
+        F.lit(None).cast("int").alias("first_release_year"),
+    )
+    return add_unknown(spark, works, catalog, index)
+
+
 def _distinct_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     export = _export(spark, tables_dir)
     names = export.select(F.col("recording_name").alias("raw")).union(export.select(F.col("artist_credit_name").alias("raw")))

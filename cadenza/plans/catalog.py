@@ -12,7 +12,6 @@ from cadenza.operators import catalog as cat
 from cadenza.operators import gate, loading
 from cadenza.operators.dedup import SILVER_ARRIVAL, first_seen_per_key
 from cadenza.operators.linking import link_works
-from cadenza.schemas import CATALOG, CATALOG_COLUMNS
 from cadenza.session import work_dir
 from cadenza.sources.catalog import read_catalog
 from cadenza.tables import read_table
@@ -130,11 +129,12 @@ def flag_seen_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flagged.select("work_id", "business_key", "seen")
 
 
-def drop_seen_works(spark: SparkSession, tables_dir: str, use_index: bool = True) -> DataFrame:
-    """Silver records whose key is unknown to the index (or, without it, to the catalog)."""
-    known = _index(spark, tables_dir) if use_index else _catalog(spark, tables_dir)
-    fresh = loading.unknown_to(_silver(spark, tables_dir), known)
-    return fresh.select("work_id", "business_key", F.lit(use_index).alias("use_index"))
+def drop_seen_works(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver records whose key the index does not know (``use_index``), and those whose key the catalog does not hold (not ``use_index``)."""
+    silver = _silver(spark, tables_dir).select("work_id", "business_key")
+    by_index, by_catalog = (loading.unknown_to(silver, known) for known in (_index(spark, tables_dir), _catalog(spark, tables_dir)))
+    both = by_index.withColumn("use_index", F.lit(True)).union(by_catalog.withColumn("use_index", F.lit(False)))
+    return both.select("work_id", "business_key", "use_index")
 
 
 def primary_artist(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,18 +182,6 @@ def file_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def new_catalog_rows(silver: DataFrame, catalog: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(loaded, inserted)`` for a gated load of ``silver`` against ``catalog`` and ``index``."""
-    loaded = loading.loaded_records(gate.admit(silver), index)
-    return loaded, loading.insert_if_absent(loaded, catalog)
-
-
-__all__ = [
-    "CATALOG",
-    "CATALOG_COLUMNS",
-]
-
-
 # DuckDB SQL stating the result of the deterministic catalog and silver queries, over the tables by name.
 _GATED_FILES_SQL = """
 WITH files AS (
@@ -252,6 +240,9 @@ SELECT work_id, business_key, business_key IN (SELECT business_key FROM seen_key
 UNSEEN_RECORDS_SQL = """
 SELECT work_id, business_key, true AS use_index FROM silver_works
 WHERE business_key NOT IN (SELECT business_key FROM seen_keys)
+UNION ALL
+SELECT work_id, business_key, false AS use_index FROM silver_works
+WHERE business_key NOT IN (SELECT business_key FROM catalog_works)
 """
 
 PRIMARY_ARTIST_SQL = """

@@ -19,8 +19,6 @@ CANONICAL_ARTIST = T.StructType(
     [T.StructField("name_raw", STRING), T.StructField("name_normalized", STRING), T.StructField("role", STRING)]
 )
 
-ARTIST_ROLES = ("composer", "author", "performer", "unknown")
-
 SILVER_FIELDS = T.StructType(
     [
         T.StructField("work_id", STRING),
@@ -61,6 +59,7 @@ BULK_SILVER_COLUMNS = [
     "release_mbid",
     "score",
 ]
+BULK_SILVER = T.StructType([T.StructField(c, STRING) for c in BULK_SILVER_COLUMNS])
 
 # The bulk export's columns; every one is text.
 BULK_EXPORT_COLUMNS = [

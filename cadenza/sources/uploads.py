@@ -24,6 +24,7 @@ import io
 import json
 import sys
 from collections.abc import Callable, Mapping
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -50,6 +51,8 @@ MIXED_COLUMNS = [*WORK_COLUMNS, "source_format", "isrcs", "identifiers"]
 FILE_KEY = ["path", "version_id"]
 #: The cells of a record, in the order in which readers give them.
 CELLS = ("title", "artist", "iswc", "year")
+#: Whole numbers of fewer digits are exact in a VARIANT.
+VARIANT_DIGITS = 38
 
 
 def file_format(path: Column | str = "path") -> Column:
@@ -75,10 +78,32 @@ def xml_records(content: bytes) -> list[list[str | None]]:
     return [[work.findtext(name) for name in CELLS] for work in ElementTree.fromstring(content).iterfind("work")]
 
 
-def _unique_keys(pairs: list[tuple[str, object]]) -> dict[str, object]:
-    if len(dict(pairs)) < len(pairs):
+class _Number(float):
+    """A number beyond a float's digits or range: the nearest float, with ``exact`` as it was written."""
+
+    def __new__(cls, text: str) -> _Number:
+        number = super().__new__(cls, max(-sys.float_info.max, min(sys.float_info.max, float(text))))
+        number.exact = Decimal(text)
+        return number
+
+
+def _digits(number: int | _Number) -> str:
+    """A number in its shortest decimal text; powers of ten beyond a float's range stay powers."""
+    exact = getattr(number, "exact", Decimal(number)) if isinstance(number, _Number) else Decimal(number)
+    sign, figures, power = exact.as_tuple()
+    while power < 0 and figures[-1] == 0:
+        figures, power = figures[:-1], power + 1
+    exact = Decimal((sign, figures, power))
+    return format(exact, "f" if abs(exact.adjusted()) <= sys.float_info.max_10_exp else "")
+
+
+def _object(pairs: list[tuple[str, object]]) -> dict[str, object]:
+    found = dict(pairs)
+    if len(found) < len(pairs):
         raise ValueError("an object repeats a key")
-    return dict(pairs)
+    if type(found.get("id")) in (int, _Number) and found["id"]:
+        found["id"] = _digits(found["id"])  # as text, since a VARIANT would round it
+    return found
 
 
 def _no_constant(name: str) -> None:
@@ -87,7 +112,13 @@ def _no_constant(name: str) -> None:
 
 def json_records(content: bytes) -> list[list[str]]:
     """The JSON text of every item, so that a file may be larger than one VARIANT."""
-    document = json.loads(content.decode("utf-8-sig"), object_pairs_hook=_unique_keys, parse_constant=_no_constant)
+    document = json.loads(
+        content.decode("utf-8-sig"),
+        object_pairs_hook=_object,
+        parse_constant=_no_constant,
+        parse_float=_Number,
+        parse_int=lambda text: int(text) if len(text) < VARIANT_DIGITS else _Number(text),
+    )
     if isinstance(document, dict) and document:
         if "works" not in document:
             raise ValueError("object without works")

@@ -15,6 +15,9 @@ from cadenza.operators.arrivals import explode_arrivals
 from cadenza.schemas import ARRIVAL_MESSAGE
 from cadenza.streaming.common import file_stream, run_to_end
 
+#: The files that messages announced, with the batch that dispatched them.
+ANNOUNCED = "message_id string, record_index int, bucket string, object_key string, batch long"
+
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (

@@ -1,94 +1,34 @@
 """The gated upload ingest as a stream of file versions.
 
-Each micro-batch takes the file versions not processed by an earlier batch,
-parses them, writes their silver records, gates them and loads first-seen
-records into the catalog and index, then writes the batch's run-state rows
-to a manifest partition named by the batch id.
-
-Replays are exact: index entries whose work id belongs to the batch's own
-records were written by an earlier attempt of the same batch and are ignored
-when deciding what the batch loads; catalog and index appends are anti joins
-on the key; the manifest partition is overwritten. Over the whole stream the
-manifest equals the batch ingest of the same files.
+Each micro-batch takes the file versions that no earlier batch processed and
+ingests them as the batch of its own number. A trigger that was stopped halfway is
+repeated under the same number after a restart and loads each work once, so over the
+whole stream the run states, the catalog and the index equal those of one batch
+ingest of the same files.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cadenza.operators import gate, loading
-from cadenza.plans.ingest import run_state
-from cadenza.plans.uploads import RECORD_ORDER, silver_records
-from cadenza.schemas import CATALOG, FILE_LISTING, SEEN_KEYS
-from cadenza.sources import uploads
-from cadenza.sources.catalog import append, ensure_table, read_catalog, read_index, read_or_empty, stage
-from cadenza.sources.silver import write_silver_json
+from cadenza.plans.ingest import FILE_KEY, IngestStore, ingest_batch, read_states
+from cadenza.schemas import FILE_LISTING
 from cadenza.streaming.common import file_stream, run_to_end
 
-FILE_KEY = ["path", "version_id"]
-RUN_STATE = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("version_id", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("valid", T.BooleanType()),
-        T.StructField("valid_ratio", T.DoubleType()),
-        T.StructField("loaded", T.LongType()),
-        T.StructField("batch", T.LongType()),
-    ]
-)
-
-
-@dataclass(frozen=True)
-class IngestStore:
-    """Where the stream keeps its output and progress."""
-
-    catalog_path: str
-    index_path: str
-    silver_path: str
-    manifest_path: str
-    checkpoint_path: str
-
-
-def ingest_batch(batch: DataFrame, batch_id: int, store: IngestStore) -> None:
-    """Ingest one micro-batch of file versions."""
-    spark = batch.sparkSession
-    for path, schema in ((store.catalog_path, CATALOG), (store.index_path, SEEN_KEYS)):
-        ensure_table(spark, path, schema)
-    staging = f"{store.checkpoint_path}/staging/batch={batch_id}"
-    done = read_or_empty(spark, store.manifest_path, RUN_STATE).where(F.col("batch") != batch_id).select(*FILE_KEY)
-    files = stage(uploads.read_files(batch.join(done, FILE_KEY, "left_anti")), f"{staging}/files")
-    records = silver_records(uploads.works(files))
-    write_silver_json(records, store.silver_path)
-
-    own_ids = records.select("work_id")
-    index = read_index(spark, store.index_path).join(own_ids, "work_id", "left_anti")
-    loaded = stage(loading.loaded_records(gate.admit(records, FILE_KEY), index, RECORD_ORDER), f"{staging}/loaded")
-    catalog = read_catalog(spark, store.catalog_path)
-    inserted = stage(loading.as_catalog_rows(loading.unknown_to(loaded, catalog)), f"{staging}/inserted")
-    append(inserted, store.catalog_path)
-    new_index = loading.unknown_to(loaded.select("business_key", "work_id"), read_index(spark, store.index_path))
-    append(stage(new_index, f"{staging}/index"), store.index_path)
-
-    rows = run_state(files, loaded).withColumn("batch", F.lit(batch_id).cast("bigint"))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(store.manifest_path)
-
 
-def ingest_stream(listing_stream: DataFrame, store: IngestStore) -> None:
-    """Run the gated ingest over a stream of file versions until it is drained."""
-    writer = listing_stream.writeStream.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, store))
-    run_to_end(writer, f"{store.checkpoint_path}/progress")
+def ingest_trigger(batch: DataFrame, batch_id: int, store: IngestStore) -> None:
+    """Ingest one micro-batch, without the versions that earlier ones ingested."""
+    done = read_states(batch.sparkSession, store).where(F.col("batch") != batch_id).select(*FILE_KEY)
+    ingest_batch(batch.join(done, FILE_KEY, "left_anti"), batch_id, store)
 
 
-def ingest_folder(spark: SparkSession, listing_folder: str, store: IngestStore, files_per_trigger: int = 2) -> None:
-    """Stream a folder of listing files (Parquet) through the gated ingest."""
-    ingest_stream(file_stream(spark, listing_folder, FILE_LISTING, files_per_trigger), store)
+def ingest_stream(listing_stream: DataFrame, store: IngestStore, trigger=ingest_trigger) -> None:
+    """Run the gated ingest over a stream of file versions until it is drained; after a stop, go on where it ended."""
+    writer = listing_stream.writeStream.foreachBatch(lambda df, batch_id: trigger(df, batch_id, store))
+    run_to_end(writer, f"{store.path}/progress")
 
 
-def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
-    """One run-state row per file version processed by the stream."""
-    return spark.read.schema(RUN_STATE).parquet(manifest_path).drop("batch")
+def ingest_listings(spark: SparkSession, listing_folder: str, store: IngestStore, files_per_trigger: int = 2, trigger=ingest_trigger) -> None:
+    """Stream a folder of listing files (Parquet, the listing schema) through the gated ingest."""
+    ingest_stream(file_stream(spark, listing_folder, FILE_LISTING, files_per_trigger), store, trigger)

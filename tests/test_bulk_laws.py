@@ -37,11 +37,11 @@ def test_refinement_gate_keeps_earlier_output(spark, tmp_path):
     bulk.refine_export(spark, good, silver_path)
     dup = _export(spark, [("m1", "Song", "A", "9"), ("m2", "Song", "A", "8")])
     with pytest.raises(Exception, match="Uniqueness"):
-        recordings.refine(dup, silver_path, str(tmp_path / "staging"), dedup=False)
-    assert [r.recording_mbid for r in spark.read.parquet(silver_path).collect()] == ["m1"]
+        recordings.refine(dup, silver_path, dedup=False)
+    assert [r.recording_mbid for r in recordings.read_silver(spark, silver_path).collect()] == ["m1"]
     nulls = _export(spark, [("m1", "Song", None, "9")]).withColumn("artist_credit_name", F.lit(None).cast("string"))
     with pytest.raises(Exception, match="IsComplete"):
-        recordings.refine(nulls, silver_path, str(tmp_path / "staging2"))
+        recordings.refine(nulls, silver_path)
 
 
 def test_approx_distinct_within_five_percent(spark, data_dir):

@@ -69,6 +69,8 @@ def test_explode_arrivals_cases(spark):
         "null": "null",
         "array": "[]",
         "empty": "",
+        "repeated": '{"Records": 1, "Records": [{"s3": {"bucket": {"name": "b"}, "object": {"key": "k5", "key": "\\ud800"}}}]}',
+        "junk": '[],0] junk',
         "half": json.dumps({"Records": [rec("b", "k3"), {"s3": {"bucket": {"name": "b"}}}, rec("b", "k4")]}),
     }
     rows = [(m, b) for m, b in bodies.items()] + [("two", bodies["two"])]
@@ -77,8 +79,8 @@ def test_explode_arrivals_cases(spark):
     )
     announced, failed = arrivals.explode_arrivals(df)
     got = sorted((r.message_id, r.record_index, r.object_key) for r in announced.collect())
-    assert got == [("half", 0, "k3"), ("two", 0, "k1"), ("two", 1, "k2")]
-    assert {r.message_id for r in failed.collect()} == {"not-json", "null", "empty", "half"}
+    assert got == [("half", 0, "k3"), ("repeated", 0, "?"), ("two", 0, "k1"), ("two", 1, "k2")]
+    assert {r.message_id for r in failed.collect()} == {"not-json", "null", "empty", "junk", "half"}
 
 
 CAT_SCHEMA = CATALOG.simpleString()

@@ -151,6 +151,17 @@ def test_json_ids_keep_all_digits(spark):
     assert [r.identifiers.get("musicbrainz") for r in works["ids.json"]] == ["18446744073709551615", "12345678.5", "x1", None, "-7"]
 
 
+def test_numbers_beyond_a_float(spark):
+    long = "9" * 42
+    texts = [long, "0.00001", "5.0", "1e3", f"{long}.50", "1e400", "1e999999999", "0e5"]
+    items = ", ".join(f'{{"id": {text}, "n": 1e400, "m": {"7" * 5000}}}' for text in texts)
+    works, rejects = _scan(spark, [("n.json", f"[{items}]".encode()), ("y.json", b'[{"year": 1e400}, {"year": 12345678901234567890}]')])
+    assert not rejects
+    ids = [r.identifiers.get("musicbrainz") for r in works["n.json"]]
+    assert ids == [long, "0.00001", "5", "1000", f"{long}.5", "1E+400", "1E+999999999", None]
+    assert [r.first_release_year for r in works["y.json"]] == [None, None]
+
+
 def test_other_formats_by_their_own_reader(spark):
     readers = {**uploads.READERS, "lst": lambda content: [[line, None, None, None] for line in content.decode().splitlines()]}
     files = spark.createDataFrame([("a.lst", "v1", dt.datetime(2026, 1, 5), 3, b"x\ny")], LISTING)
