@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.numbering import SUM, XOR, numbered, running
+from cadenza.operators.numbering import SUM, XOR, numbered, running
 from cadenza.session import work_dir
 from cadenza.sources.catalog import stage
 

@@ -6,7 +6,7 @@ import hashlib
 import random
 from collections import defaultdict
 
-from cadenza.llm import numbering
+from cadenza.operators import numbering
 from cadenza.llm.prefix_trie import prefix_trie
 
 TURNS = "conv_id long, turn long, role string, text string, depth string"

@@ -6,8 +6,9 @@ import random
 
 import pytest
 
-from cadenza.llm import numbering, spelling
+from cadenza.llm import spelling
 from cadenza.llm.spelling import count_words, group_spellings
+from cadenza.operators import numbering
 
 
 def near(a: str, b: str) -> bool:
