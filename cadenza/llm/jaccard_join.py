@@ -39,6 +39,8 @@ COUNTED = (1 << 63) // 3
 POSTINGS = 1 << 21
 #: Shingles in one block of sets that are compared at once.
 BLOCK = 300_000
+#: Sets in one block at most, about, since a comparison makes a table of sets by sets.
+BLOCK_SETS = 3000
 #: Tasks that share the comparisons of one size class of a large family.
 SPREAD = 64
 #: Size of the filter by which tasks know the documents whose sets are still needed; false hits only cost time.
@@ -219,14 +221,16 @@ def _keys(sets: DataFrame, spark: SparkSession, percent: int) -> DataFrame:
     # A prefix of p shingles has about p * p / 2 subsets of two, and p lists of the mean length to scan.
     mean = counts.agg(F.avg("sets")).first()[0] or 0
     boundary = int(2 * mean / (1 - percent / 100))
-    lists = ranked.where(F.col("n") >= boundary * percent // 100).select("set_id", "n_own", F.explode("one.shingle").alias("key"))
+    # Sets so small that one common shingle can make them similar have no subset in common.
+    small = (100 / percent) ** 2
+    lists = ranked.where((F.col("n") >= boundary * percent // 100) | (F.col("n") <= small)).select("set_id", "n_own", F.explode("one.shingle").alias("key"))
     pairs = F.flatten(F.transform("two", lambda x, at: F.transform(F.slice("two", at + 2, F.size("two")), lambda y: F.xxhash64(x["shingle"], y["shingle"]))))
     subsets = ranked.where(F.col("n") <= boundary).select("set_id", "n_own", F.explode(pairs).alias("key"))
     return lists.union(subsets)
 
 
 def _blocks(members: DataFrame, name: str) -> DataFrame:
-    """Sets of one family and size class in blocks of about ``BLOCK`` shingles."""
+    """Sets of one family and size class in blocks of about ``BLOCK`` shingles and at most about ``BLOCK_SETS`` sets."""
     return members.groupBy("family", "size_class", "part", "spread").agg(F.collect_list(F.struct("set_id", "shingles")).alias(name))
 
 
@@ -239,7 +243,7 @@ def _set_links(sets: DataFrame, spark: SparkSession, percent: int) -> DataFrame:
     # Similar sets lie in the same size class or in neighbouring ones.
     size_class = F.floor(F.log(F.size("shingles")) / -np.log(percent / 100))
     members = sets.join(families, "set_id").withColumn("size_class", size_class)
-    parts = members.groupBy("family", "size_class").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK).alias("parts"))
+    parts = members.groupBy("family", "size_class").agg(F.greatest(F.ceil(F.sum(F.size("shingles")) / BLOCK), F.ceil(F.count("*") / BLOCK_SETS)).alias("parts"))
     spread = parts.groupBy("family").agg(F.least(F.max("parts"), F.lit(SPREAD)).alias("spread"))
     members = members.join(parts.join(spread, "family"), ["family", "size_class"])
     members = members.select("family", "set_id", "shingles", "n_own", "size_class", F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part"), "spread")
@@ -286,7 +290,8 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     postings = texts.select("text").mapInArrow(_postings(words, parts), kind)
     unique = postings.groupBy("part").applyInArrow(_unique_counts(parts), kind).groupBy("part").applyInArrow(_summed, "set_id long, n_unique long")
     open_sets = distinct.join(unique, "set_id", "left").where(F.col("n") - F.coalesce("n_unique", F.lit(0)) >= F.col("n") * percent / 100)
-    open_sets = _written(open_sets.where("n > 2 and doc_id is not null").select("doc_id", "set_id"), spark, "open-sets")
+    # Two different sets, the smaller one of n shingles, have a similarity of n / (n + 1) at most.
+    open_sets = _written(open_sets.where(f"100 * n >= {percent} * (n + 1) AND doc_id IS NOT NULL").select("doc_id", "set_id"), spark, "open-sets")
 
     wanted = spark.sparkContext.broadcast(_id_filter(open_sets))
     sets = texts.where("doc_id is not null").mapInArrow(_sets(words, wanted), "doc_id long, set_id long, shingles array<long>")
@@ -301,7 +306,11 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near duplicates: of each linked group the one with the smallest id stays, as it was."""
-    groups_found = link_documents(docs, id_col, text_col)
-    surplus = groups_found.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    kept = docs.join(surplus, id_col, "left_anti").select(docs.columns)
-    return kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).union(kept.where(F.col(id_col).isNull()))
+    spark, id_ = docs.sparkSession, F.col(id_col).cast("long").alias("id")
+    surplus = link_documents(docs, id_col, text_col).where("doc_id != component_id").select(F.col("doc_id").alias("id"))
+    surplus = _written(surplus.distinct(), spark, "surplus-ids")
+    # Only texts under a repeated id need to be compared by id; all others stay where they are.
+    repeated = _written(docs.groupBy(id_).count().where("count > 1 AND id IS NOT NULL").select("id"), spark, "repeated-ids")
+    once = docs.join(surplus.union(repeated), id_ == F.col("id"), "left_anti")
+    again = docs.join(repeated.join(surplus, "id", "left_anti"), id_ == F.col("id"), "left_semi")
+    return once.union(again.dropDuplicates([id_col]))

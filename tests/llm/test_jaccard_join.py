@@ -15,7 +15,7 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def expected(rows):
+def expected(rows, percent=75):
     sets = [shingles(t) for _, t in rows]
     root = list(range(len(rows)))
 
@@ -26,7 +26,7 @@ def expected(rows):
 
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if 100 * len(a & b) >= 75 * len(a | b) > 0:
+            if 100 * len(a & b) >= percent * len(a | b) > 0:
                 low, high = sorted((find(i), find(j)), key=lambda k: rows[k][0])
                 root[high] = low
     return {rows[i][0]: (len(s), rows[find(i)][0]) for i, s in enumerate(sets)}
@@ -47,9 +47,9 @@ def made_up_rows(seed, groups, copies, length):
     return [(i * 3 + 1, t) for i, t in enumerate(texts)]
 
 
-def linked(spark, rows):
+def linked(spark, rows, percent=75):
     df = spark.createDataFrame(rows, "doc_id long, text string")
-    return {r.doc_id: (r.n_shingles, r.component_id) for r in link_documents(df).collect()}
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in link_documents(df, percent=percent).collect()}
 
 
 @pytest.mark.parametrize("block", [jaccard_join.BLOCK, 400])
@@ -60,6 +60,20 @@ def test_matches_all_pairs(spark, monkeypatch, block):
     assert linked(spark, rows) == expected(rows)
 
 
+def test_short_texts_at_a_lower_similarity(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices("abc", k=rng.randrange(3, 9))) for _ in range(120)] + ["p q r s t", "p q r s t u"]
+    rows = list(enumerate(texts))
+    assert linked(spark, rows, 50) == expected(rows, 50)
+
+
+def test_many_short_texts_of_one_form(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 40)
+    words = [f"w{k}" for k in range(40)]
+    rows = [(k, " ".join([*words, f"number {k}", *words[::-1]])) for k in range(300)]
+    assert linked(spark, rows) == expected(rows)
+
+
 def test_odd_texts(spark):
     rows = [(9, None), (8, ""), (7, " \n"), (6, "Same few words"), (5, "same  FEW\nwords"), (4, "É é"), (3, "é é"), (2, "x " * 50_000), (1, "x " * 9)]
     got = linked(spark, rows)
