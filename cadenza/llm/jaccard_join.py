@@ -160,8 +160,11 @@ def _linked(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np
             inside = (column >= start) & (column < start + 4096)
             table[row[inside], column[inside] - start] = 1
         both += one @ two.T
-    both = both.astype(np.int64)
-    return 100 * both >= percent * (na[:, None] + nb[None, :] - both)
+    linked = np.empty(both.shape, bool)
+    for at in range(0, len(na), 64):  # whole numbers for a few sets at a time take little memory
+        rows = slice(at, at + 64)
+        linked[rows] = (100 + percent) * both[rows].astype(np.int64) >= percent * (na[rows, None] + nb)
+    return linked
 
 
 def _forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
