@@ -16,6 +16,10 @@ Three steps keep the work in proportion to the text:
   family every set meets the sets of few unique shingles first; then only sets
   outside the largest group so found meet all others, in blocks. No link between
   two groups is missed, and no list of all pairs is ever made.
+
+Counting each document's links takes one more step, in which all sets of a group
+meet in blocks and only sums leave a task. Its arithmetic grows with the square of
+the different texts in a group, so it is left out unless asked for.
 """
 
 from __future__ import annotations
@@ -198,6 +202,23 @@ def _links(percent: int):
     return links
 
 
+def _link_counts(percent: int):
+    """For each set of a block, how many documents the similar sets of another block stand for."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                left, right = batch["one"][at].values, batch["two"][at].values
+                ids, others = (x.field("set_id").to_numpy() for x in (left, right))
+                linked = _linked(*([s.values.to_numpy() for s in x.field("shingles")] for x in (left, right)), percent)
+                copies, sums = right.field("copies").to_numpy(), np.empty(len(ids), np.int64)
+                for row, other in enumerate(linked):
+                    sums[row] = copies[other & (others != ids[row])].sum()
+                yield pa.record_batch([pa.array(ids[sums > 0]), pa.array(sums[sums > 0])], ["set_id", "n_links"])
+
+    return counts
+
+
 def _keys(sets: DataFrame, spark: SparkSession, percent: int) -> DataFrame:
     """``(key, set_id, n_own)``: what each set is looked up by; ``n_own`` counts its listed shingles that no other set has."""
     least = F.ceil(F.col("n") * percent / 100)
@@ -234,29 +255,43 @@ def _keys(sets: DataFrame, spark: SparkSession, percent: int) -> DataFrame:
 
 def _blocks(members: DataFrame, name: str) -> DataFrame:
     """Sets of one family and size class in blocks of about ``BLOCK`` shingles and at most about ``BLOCK_SETS`` sets."""
-    return members.groupBy("family", "size_class", "part", "spread").agg(F.collect_list(F.struct("set_id", "shingles")).alias(name))
+    return members.groupBy("family", "size_class", "part", "spread").agg(F.collect_list(F.struct("set_id", "shingles", "copies")).alias(name))
 
 
-def _set_links(sets: DataFrame, spark: SparkSession, percent: int) -> DataFrame:
-    """Links ``(a, b)`` between similar sets that connect everything all such links connect."""
-    keys = _written(_keys(sets, spark, percent), spark, "set-keys")
-    leaders = keys.groupBy("key").agg(F.min("set_id").alias("leader"), F.count("*").alias("sets")).where("sets > 1")
-    families = connected_components(keys.join(leaders, "key").select("set_id", "leader").distinct())
-    families = families.toDF("set_id", "family").join(keys.groupBy("set_id").agg(F.first("n_own").alias("n_own")), "set_id")
+def _members(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """Sets with their family, size class and block, and the number of tasks that share the family."""
     # Similar sets lie in the same size class or in neighbouring ones.
     size_class = F.floor(F.log(F.size("shingles")) / -np.log(percent / 100))
     members = sets.join(families, "set_id").withColumn("size_class", size_class)
     parts = members.groupBy("family", "size_class").agg(F.greatest(F.ceil(F.sum(F.size("shingles")) / BLOCK), F.ceil(F.count("*") / BLOCK_SETS)).alias("parts"))
     spread = parts.groupBy("family").agg(F.least(F.max("parts"), F.lit(SPREAD)).alias("spread"))
     members = members.join(parts.join(spread, "family"), ["family", "size_class"])
-    members = members.select("family", "set_id", "shingles", "n_own", "size_class", F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part"), "spread")
-    members = _written(members, spark, "families")
+    return members.withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts"))).drop("parts")
+
+
+def _met(some: DataFrame, members: DataFrame) -> DataFrame:
+    """Blocks ``one`` of some members, each with all blocks ``two`` of its family that can hold similar sets."""
+    # Blocks of a large family go to several tasks; each meets copies of the blocks in its own class and the next ones.
+    one = _blocks(some, "one").withColumn("task", F.pmod(F.col("part"), F.col("spread")))
+    near_classes = F.explode(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)), lambda step: F.col("size_class") + step))
+    two = _blocks(members, "two").select("family", near_classes.alias("size_class"), "spread", "two")
+    two = two.select("family", "size_class", "two", F.explode(F.sequence(F.lit(0), F.col("spread") - 1)).alias("task"))
+    return one.join(two, ["family", "size_class", "task"]).select("one", "two")
+
+
+def _set_links(sets: DataFrame, spark: SparkSession, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between similar sets that connect everything all such links connect."""
+    keys = _written(_keys(sets, spark, percent), spark, "set-keys")
+    leaders = keys.groupBy("key").agg(F.min("set_id").alias("leader"), F.count("*").alias("sets")).where("sets > 1")
+    families = connected_components(keys.join(leaders, "key").select("set_id", "leader").distinct())
+    families = families.toDF("set_id", "family").join(keys.groupBy("set_id").agg(F.first("n_own").alias("n_own")), "set_id")
+    members = _written(_members(sets, families, percent), spark, "families")
     links = _links(percent)
 
     large = members.where("spread > 1")
     order = Window.partitionBy("family").orderBy("n_own", "set_id")
     pivots = large.select("family", "set_id", "n_own").withColumn("at", F.row_number().over(order)).where(F.col("at") <= PIVOTS)
-    pivots = large.join(pivots.select("family", "set_id"), ["family", "set_id"]).groupBy("family").agg(F.collect_list(F.struct("set_id", "shingles")).alias("two"))
+    pivots = large.join(pivots.select("family", "set_id"), ["family", "set_id"]).groupBy("family").agg(F.collect_list(F.struct("set_id", "shingles", "copies")).alias("two"))
     near = _written(_blocks(large, "one").join(pivots, "family").select("one", "two").mapInArrow(links, "a long, b long"), spark, "pivot-links")
     groups_found = connected_components(near).toDF("set_id", "found")
     held = large.select("family", "set_id").join(groups_found, "set_id").groupBy("family", "found").agg(F.count("*").alias("size"))
@@ -264,16 +299,10 @@ def _set_links(sets: DataFrame, spark: SparkSession, percent: int) -> DataFrame:
     settled = groups_found.join(largest, "found").select("set_id")
 
     rest = members.join(settled, "set_id", "left_anti")
-    # Blocks of a large family go to several tasks; each meets copies of the blocks in its own class and the next ones.
-    one = _blocks(rest, "one").withColumn("task", F.pmod(F.col("part"), F.col("spread")))
-    near_classes = F.explode(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)), lambda step: F.col("size_class") + step))
-    two = _blocks(members, "two").select("family", near_classes.alias("size_class"), "spread", "two")
-    two = two.select("family", "size_class", "two", F.explode(F.sequence(F.lit(0), F.col("spread") - 1)).alias("task"))
-    met = one.join(two, ["family", "size_class", "task"])
-    return near.union(met.select("one", "two").mapInArrow(links, "a long, b long"))
+    return near.union(_met(rest, members).mapInArrow(links, "a long, b long"))
 
 
-def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
+def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75, count_links: bool = False) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row: the group of documents linked by a similarity of ``percent`` or more.
 
     A document's set holds its distinct shingles of ``words`` words; a shorter
@@ -281,11 +310,14 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Groups are named by their smallest id. Ids are integers and should be unique:
     a repeated row stays a row of its own in the same group, and a row without an
     id is in the group of its copies. Other columns are ignored.
+
+    With ``count_links``, ``n_links`` tells how many other rows a row is similar enough
+    to, copies included; a text that only rows without an id have counts its copies only.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     prints = _written(texts.mapInArrow(_set_sizes(words), "doc_id long, n_shingles long, set_id long"), spark, "set-sizes")
-    distinct = prints.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
+    distinct = prints.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.count("*").alias("copies"))
     distinct = _written(distinct, spark, "distinct-sets")
 
     parts = int((distinct.agg(F.sum("n")).first()[0] or 0) // (3 * POSTINGS)) + 1
@@ -294,17 +326,24 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     unique = postings.groupBy("part").applyInArrow(_unique_counts(parts), kind).groupBy("part").applyInArrow(_summed, "set_id long, n_unique long")
     open_sets = distinct.join(unique, "set_id", "left").where(F.col("n") - F.coalesce("n_unique", F.lit(0)) >= F.col("n") * percent / 100)
     # Two different sets, the smaller one of n shingles, have a similarity of n / (n + 1) at most.
-    open_sets = _written(open_sets.where(f"100 * n >= {percent} * (n + 1) AND doc_id IS NOT NULL").select("doc_id", "set_id"), spark, "open-sets")
+    open_sets = _written(open_sets.where(f"100 * n >= {percent} * (n + 1) AND doc_id IS NOT NULL").select("doc_id", "set_id", "copies"), spark, "open-sets")
 
     wanted = spark.sparkContext.broadcast(_id_filter(open_sets))
     sets = texts.where("doc_id is not null").mapInArrow(_sets(words, wanted), "doc_id long, set_id long, shingles array<long>")
-    sets = sets.join(open_sets, ["doc_id", "set_id"]).select("set_id", "shingles").dropDuplicates(["set_id"])
+    sets = sets.join(open_sets, ["doc_id", "set_id"]).select("set_id", "shingles", "copies").dropDuplicates(["set_id"])
     sets = _written(sets, spark, "shingle-sets")
     linked = connected_components(_set_links(sets, spark, percent)).toDF("set_id", "component")
     named = distinct.join(linked, "set_id", "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(names, "component").select("set_id", "component_id")
-    return prints.join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = ["doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")]
+    if count_links:
+        members = _written(_members(sets, linked.withColumnRenamed("component", "family"), percent), spark, "linked-sets")
+        others = _met(members, members).mapInArrow(_link_counts(percent), "set_id long, n_links long").groupBy("set_id").agg(F.sum("n_links").alias("others"))
+        copies = distinct.join(others, "set_id", "left").select("set_id", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
+        named = named.join(copies, "set_id")
+        found.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return prints.join(named, "set_id", "left").select(*found)
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -25,8 +25,8 @@ def _remainder(divisor: int) -> Column:
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its number of distinct five-word shingles and its group of near duplicates."""
-    return link_documents(read_table(spark, tables_dir, "documents"))
+    """Every document with its number of distinct five-word shingles, its group of near duplicates and its number of links."""
+    return link_documents(read_table(spark, tables_dir, "documents"), count_links=True)
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

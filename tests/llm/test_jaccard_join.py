@@ -60,6 +60,18 @@ def test_matches_all_pairs(spark, monkeypatch, block):
     assert linked(spark, rows) == expected(rows)
 
 
+@pytest.mark.parametrize("block_sets", [jaccard_join.BLOCK_SETS, 7])
+def test_link_counts_match_all_pairs(spark, monkeypatch, block_sets):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", block_sets)
+    rows = made_up_rows(3, 12, (1, 9), (3, 90)) + made_up_rows(4, 1, (50, 51), (60, 61)) + [(0, None), (0, " "), (0, "same words"), (0, "Same words")]
+    rows = [(i, t) for i, (_, t) in enumerate(rows)]
+    sets = [shingles(t) for _, t in rows]
+    counts = {i: sum(100 * len(a & b) >= 75 * len(a | b) > 0 for k, b in enumerate(sets) if k != i) for i, a in enumerate(sets)}
+    found = link_documents(spark.createDataFrame(rows, "doc_id long, text string"), count_links=True).collect()
+    assert {r.doc_id: r.n_links for r in found} == counts
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected(rows)
+
+
 def test_short_texts_at_a_lower_similarity(spark):
     rng = random.Random(6)
     texts = [" ".join(rng.choices("abc", k=rng.randrange(3, 9))) for _ in range(120)] + ["p q r s t", "p q r s t u"]
