@@ -36,6 +36,9 @@ BUNDLE_BYTES = 1 << 28
 SKIPPABLE_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
 
+#: A field of our own for addresses that a record can't name as they are, wholly percent-encoded.
+ADDRESS = "X-Page-Address"
+
 INDEX = "page_id long, bundle string, frame_start long, frame_bytes long, offset long, length long"
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
@@ -57,15 +60,18 @@ def record(page_id: int | None, url: str | None, payload: bytes, first: int | No
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if is_first else http
+    target = urllib.parse.quote(url or "about:blank", safe="%/:=&?~#+!$,;'@()*[]")
     head = {
         "WARC-Type": "response" if is_first else "revisit",
         "WARC-Record-ID": _id(page_id),
         "WARC-Date": date,
-        "WARC-Target-URI": urllib.parse.quote(url or "about:blank", safe="%/:=&?~#+!$,;'@()*[]"),
+        "WARC-Target-URI": target,
         "WARC-Payload-Digest": f"sha1:{digest}",
     }
     if not is_first:
         head |= {"WARC-Refers-To": _id(first), "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
+    if url and url != target:  # the address had characters that none may have; keep it as it was
+        head[ADDRESS] = urllib.parse.quote(url)
     head |= {"Content-Type": "application/http;msgtype=response", "Content-Length": str(len(block))}
     return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
 
@@ -83,7 +89,7 @@ def parse(data: bytes, at: int = 0) -> tuple[dict, int]:
         raise ValueError(f"damaged payload of {head['WARC-Record-ID']}")
     row = {
         "page_id": _page(head["WARC-Record-ID"]),
-        "url": urllib.parse.unquote(head["WARC-Target-URI"]),
+        "url": urllib.parse.unquote(head[ADDRESS]) if ADDRESS in head else head["WARC-Target-URI"],
         "payload_bytes": int(http["Content-Length"]),
         "payload_digest": digest,
         "record_type": head["WARC-Type"],
@@ -206,7 +212,9 @@ def read_archives(index: DataFrame) -> DataFrame:
                         rows.append(row)
                     yield _rows(rows)
 
-    return index.select("bundle").distinct().mapInArrow(read, RECORD)
+    bundles = index.select("bundle").distinct()
+    # A task for each bundle: the short list of names alone would end up in one.
+    return bundles.repartition(max(1, bundles.count())).mapInArrow(read, RECORD)
 
 
 def read_records(index: DataFrame) -> DataFrame:

@@ -42,3 +42,16 @@ def test_repeated_and_missing_ids(spark):
     got = warc.read_archives(warc.write_archives(spark.createDataFrame(rows, PAGES))).collect()
     assert sorted((r.page_id or 0, r.record_type, r.refers_to or 0) for r in got) == [(0, "response", 0), (0, "revisit", 1), (1, "response", 0), (1, "response", 0)]
     assert warc.read_archives(warc.write_archives(spark.createDataFrame([], PAGES))).count() == 0
+
+
+def test_addresses_come_back_as_they_were(spark):
+    urls = ["http://e.example/a%20b", "http://e.example/a b%zz", "http://e.example/é%C3%A9?q=1&r=%", "\r\nWARC-Type: revisit", "http://e.example/plain"]
+    pages = spark.createDataFrame([(k, url, "t", None) for k, url in enumerate(urls)], PAGES)
+    assert {r.page_id: r.url for r in warc.read_archives(warc.write_archives(pages)).collect()} == dict(enumerate(urls))
+
+
+def test_bundles_are_read_by_a_task_each(spark):
+    rows = [(k, None, f"text {k}", None) for k in range(64)]
+    index = warc.write_archives(spark.createDataFrame(rows, PAGES))
+    bundles = index.select("bundle").distinct().count()
+    assert warc.read_archives(index).rdd.getNumPartitions() == bundles
