@@ -80,7 +80,8 @@ def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log-probability, learned from nine tenths of the documents; the rest is marked as held out."""
     docs, held_out = read_table(spark, tables_dir, "documents"), _remainder(10) == 0
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return score_texts(docs, docs.where(~held_out), ranks).withColumn("held_out", held_out)
+    scored = score_texts(docs, docs.where(~held_out), ranks)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
