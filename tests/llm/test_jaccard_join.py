@@ -100,3 +100,11 @@ def test_one_document_of_each_group_stays(spark):
     kept = drop_near_duplicates(df)
     assert kept.columns == df.columns
     assert sorted(r.component_id or "" for r in kept.collect()) == ["", "a", "c", "d"]
+
+
+def test_blocks_of_a_large_family_are_copied_to_few_tasks(spark):
+    rows = spark.range(16).selectExpr("1L family", "10L size_class", "id part", "16L spread", "id set_id", "array(id) shingles", "1L copies")
+    one, two = jaccard_join._dealt(rows, rows)
+    assert (one.count(), two.count()) == (16 * 3 * 4, 16 * 4)
+    met = jaccard_join._met(rows, rows).selectExpr("one[0].set_id a", "two[0].set_id b").collect()
+    assert sorted(tuple(r) for r in met) == [(a, b) for a in range(16) for b in range(16)]
