@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from cadenza.llm import jaccard_join
 from cadenza.llm.jaccard_join import drop_near_duplicates, link_documents
+from cadenza.session import ensure_checkpoint_dir
 
 
 def shingles(text):
@@ -108,3 +112,13 @@ def test_blocks_of_a_large_family_are_copied_to_few_tasks(spark):
     assert (one.count(), two.count()) == (16 * 3 * 4, 16 * 4)
     met = jaccard_join._met(rows, rows).selectExpr("one[0].set_id a", "two[0].set_id b").collect()
     assert sorted(tuple(r) for r in met) == [(a, b) for a in range(16) for b in range(16)]
+
+
+def test_leaves_no_sets_of_shingles_behind(spark):
+    folder = Path(urlparse(ensure_checkpoint_dir(spark)).path)
+    before = set(folder.rglob("*.parquet"))
+    texts = [" ".join(f"w{k // 4}x{i}" for i in range(400) if i != k % 4) for k in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert drop_near_duplicates(docs).count() == 50
+    left = [pq.read_schema(file).names for file in set(folder.rglob("*.parquet")) - before]
+    assert left and not [names for names in left if "shingles" in names or "shingle" in names or "key" in names]
