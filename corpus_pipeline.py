@@ -13,7 +13,7 @@ from cadenza.llm.decontamination import drop_leaks
 from cadenza.llm.jaccard_join import drop_near_duplicates
 from cadenza.llm.mixing import mix
 from cadenza.llm.sharding import shard_documents
-from cadenza.session import work_dir
+from cadenza.session import lean, work_dir
 from cadenza.tables import read_table
 
 
@@ -57,6 +57,7 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_dir(spark, "corpus")
     for at, (_, stage) in enumerate(STAGES):
         result = stage(spark, docs, tables_dir)
-        result.write.parquet(f"{path}/{at}")
+        with lean(spark):
+            result.write.parquet(f"{path}/{at}")
         docs = spark.read.schema(result.schema).parquet(f"{path}/{at}")
     return docs

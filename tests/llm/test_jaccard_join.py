@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -122,3 +124,14 @@ def test_leaves_no_sets_of_shingles_behind(spark):
     assert drop_near_duplicates(docs).count() == 50
     left = [pq.read_schema(file).names for file in set(folder.rglob("*.parquet")) - before]
     assert left and not [names for names in left if "shingles" in names or "shingle" in names or "key" in names]
+
+
+def test_a_task_gathers_postings_in_little_memory():
+    text = " ".join(map(str, range(60_000)))
+    texts = (pa.record_batch([pa.array([text.replace("7", f" {k} ")])], ["text"]) for k in range(100, 150))
+    tracemalloc.start()
+    for _ in jaccard_join._postings(5, 4)(texts):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120 << 20
