@@ -166,3 +166,10 @@ def test_other_formats_by_their_own_reader(spark):
     readers = {**uploads.READERS, "lst": lambda content: [[line, None, None, None] for line in content.decode().splitlines()]}
     files = spark.createDataFrame([("a.lst", "v1", dt.datetime(2026, 1, 5), 3, b"x\ny")], LISTING)
     assert sorted(r.title_raw for r in uploads.works(uploads.read_files(files, readers)).collect()) == ["x", "y"]
+
+
+def test_plan_names_each_json_field_a_few_times(spark):
+    """A field that is named anew for each of its uses makes every small load wait for its plan."""
+    files = uploads.read_files(spark.createDataFrame([("a.json", "v1", dt.datetime(2026, 1, 5), 2, b"[]")], LISTING))
+    plan = files._jdf.queryExecution().analyzed().toString()
+    assert 0 < plan.count("try_variant_get") < 200
